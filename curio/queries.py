@@ -12,9 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curio.functions import documents as docs
 from curio.functions.ids import key_uuid
 from curio.functions.text import document_name, is_valid_key
+from curio.operators import classify as clf
+from curio.operators import stats, words
+from curio.plans import classify as classify_plan
 from curio.plans import consolidate as cons
+from curio.plans import documents as documents_plan
+from curio.plans import exports
+from curio.plans import ingest as ingest_plan
+from curio.plans import schedule as sched
+from curio.session import materialize, new_work_dir
 from curio.schemas import KEY, SHEET_COLUMNS
 from curio.sources.tables import read_catalog_rows, read_lookup, read_table
 
@@ -175,3 +184,217 @@ def invalid_key_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return invalid_key_records(_rows(spark, base_dir)).select(KEY, "sheet_rows")
 
+
+
+# --- labelling and scheduling ------------------------------------------------
+
+
+def _label_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sched.label_pairs(classifiable_records(spark, base_dir), read_lookup(spark, base_dir))
+
+
+def substring_label_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every classifiable record paired with each lookup row whose term occurs in its type text."""
+    return _label_pairs(spark, base_dir)
+
+
+def unlabelled_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classifiable records that no lookup term matches."""
+    return sched.unlabelled(classifiable_records(spark, base_dir), read_lookup(spark, base_dir))
+
+
+def conflicting_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records whose lookup matches give two or more different categories."""
+    return sched.conflicting_labels(_label_pairs(spark, base_dir))
+
+
+def lenient_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lookup's care intervals read as whole days, null where the text is not one."""
+    return sched.lenient_day_counts(read_lookup(spark, base_dir))
+
+
+def _rule_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    pairs = _label_pairs(spark, base_dir)
+    return pairs.select(KEY, F.col("artefact_type").alias("predicted_label"))
+
+
+def policy_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct care policies whose category occurs in each record's rule label."""
+    return sched.attach_policies(_rule_labelled(spark, base_dir), read_lookup(spark, base_dir), distinct=True)
+
+
+def policy_join_all_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per matching lookup row for each rule-labelled pair, repeats kept."""
+    return sched.attach_policies(_rule_labelled(spark, base_dir), read_lookup(spark, base_dir), distinct=False)
+
+
+def cleaning_schedule(spark: SparkSession, base_dir: str, as_of=sched.DEFAULT_AS_OF) -> DataFrame:
+    """Next regular and conservation cleaning dates of each rule-labelled record."""
+    return sched.rule_schedule(_label_pairs(spark, base_dir), as_of)
+
+
+def lookup_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookup rows that would mislead labelling or scheduling; the report is also written out."""
+    report = sched.lookup_validation(read_lookup(spark, base_dir))
+    out = new_work_dir(spark, "type_lookup_validation")
+    report.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def label_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule-label categories numbered by pair count, most frequent first."""
+    return sched.label_frequencies(_label_pairs(spark, base_dir))
+
+
+# --- text features and the classifier ----------------------------------------
+
+
+def tokenize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lower-case word tokens of each classifiable record's type text."""
+    recs = classifiable_records(spark, base_dir)
+    return clf.tokens(recs, "object_work_type", drop_stopwords=False).select(KEY, "tokens")
+
+
+def remove_stopwords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type tokens without the sheet's placeholder words."""
+    recs = classifiable_records(spark, base_dir)
+    return clf.tokens(recs, "object_work_type").select(KEY, "tokens")
+
+
+def word2vec_embed(spark: SparkSession, base_dir: str, seed: int = clf.EMBEDDING_SEED) -> DataFrame:
+    """Mean learned word vector (100 values) of each classifiable record's tokens."""
+    toks = clf.tokens(classifiable_records(spark, base_dir), "object_work_type").select(KEY, "tokens")
+    toks = materialize(toks)
+    model = clf.fit_embedding(toks, seed=seed)
+    return clf.embed(model, toks).select(KEY, "features")
+
+
+def train_test_split(spark: SparkSession, base_dir: str, seed: int = clf.SPLIT_SEED) -> DataFrame:
+    """Rule-labelled pairs on a repeatable 30% train and 70% test side, by record."""
+    split = classify_plan.split_pairs(_label_pairs(spark, base_dir), seed)
+    return split.select(KEY, "object_type", "artefact_type", "side")
+
+
+def _fitted(spark: SparkSession, base_dir: str):
+    recs = materialize(classifiable_records(spark, base_dir))
+    pairs = materialize(sched.label_pairs(recs, read_lookup(spark, base_dir)))
+    return recs, classify_plan.fit(recs, pairs)
+
+
+def classify_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A predicted category for every classifiable record, from the classifier trained on rule labels."""
+    recs, fitted = _fitted(spark, base_dir)
+    return classify_plan.predict(fitted.model, recs)
+
+
+def classifier_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The classifier's accuracy on the held-out test pairs, beside the majority share."""
+    recs, fitted = _fitted(spark, base_dir)
+    return classify_plan.accuracy(fitted.pairs, classify_plan.predict(fitted.model, recs))
+
+
+def model_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predictions from the classifier after saving it to a folder and loading it back."""
+    from pyspark.ml import PipelineModel
+
+    recs, fitted = _fitted(spark, base_dir)
+    folder = new_work_dir(spark, "type_classifier")
+    fitted.model.write().overwrite().save(folder)
+    loaded = PipelineModel.load(folder)
+    return classify_plan.predict(loaded, recs).select(KEY, "prediction_label")
+
+
+def classify_and_schedule(spark: SparkSession, base_dir: str, as_of=sched.DEFAULT_AS_OF) -> DataFrame:
+    """Predicted category and next cleaning dates of every classifiable record."""
+    recs, fitted = _fitted(spark, base_dir)
+    predictions = classify_plan.predict(fitted.model, recs)
+    return sched.predicted_schedule(predictions, read_lookup(spark, base_dir), as_of)
+
+
+# --- documents and exports ---------------------------------------------------
+
+
+def flatten_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each record's searchable 'name: value' text in the form of the original documents."""
+    recs = _records(spark, base_dir)
+    return recs.select(KEY, docs.flatten_content(SHEET_COLUMNS).alias("content"))
+
+
+def flatten_content_plain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each record's readable, lossless 'name: value' lines."""
+    recs = _records(spark, base_dir)
+    return recs.select(KEY, docs.flatten_content_plain(SHEET_COLUMNS).alias("content"))
+
+
+def document_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each record's search document as JSON text."""
+    return documents_plan.document_json(_records(spark, base_dir))
+
+
+def json_document_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one document file per record and return (id, file_name, document) read back from the files."""
+    root = new_work_dir(spark, "documents")
+    folder = documents_plan.export_documents(_records(spark, base_dir), root, path=root + "/")
+    return documents_plan.read_document_files(spark, folder)
+
+
+def search_index_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert rows for the search index: (index, doc_id, body)."""
+    return documents_plan.search_index_rows(_records(spark, base_dir))
+
+
+def message_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One keyed message per search document: (topic, key, value)."""
+    return documents_plan.message_rows(_records(spark, base_dir))
+
+
+def catalog_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the catalogue CSV report to its own folder and return the rows written."""
+    report = materialize(exports.catalog_report(_records(spark, base_dir)))
+    exports.write_csv_report(report, new_work_dir(spark, "catalog_csv"))
+    return report
+
+
+def schedule_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the cleaning schedule CSV report to its own folder and return the rows written."""
+    report = materialize(exports.schedule_report(cleaning_schedule(spark, base_dir)))
+    exports.write_csv_report(report, new_work_dir(spark, "schedule_csv"))
+    return report
+
+
+def ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole job; returns rows written per output."""
+    root = new_work_dir(spark, "ingest")
+    outputs = ingest_plan.IngestOutputs(
+        documents=f"{root}/documents", catalog_csv=f"{root}/catalog_csv", schedule_csv=f"{root}/schedule_csv"
+    )
+    return ingest_plan.ingest(_rows(spark, base_dir), read_lookup(spark, base_dir), outputs)
+
+
+# --- statistics and words ----------------------------------------------------
+
+READING_COLUMNS = 4
+
+
+def pearson_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation matrix of the four environment readings."""
+    readings = stats.complete_vectors(read_table(spark, base_dir, "condition_readings"), "features", READING_COLUMNS)
+    return stats.pearson_matrix(readings, "features", READING_COLUMNS)
+
+
+def spearman_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spearman rank correlation matrix of the four environment readings."""
+    readings = stats.complete_vectors(read_table(spark, base_dir, "condition_readings"), "features", READING_COLUMNS)
+    return stats.spearman_matrix(readings, "features", READING_COLUMNS)
+
+
+def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of each word per text stream."""
+    return words.word_counts(read_table(spark, base_dir, "text_lines"), "value", ["stream"])
+
+
+def batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts of each stream's 5-second arrival batches, batch by batch."""
+    lines = read_table(spark, base_dir, "text_lines")
+    batched = lines.withColumn("batch_start", F.window("arrived_at", "5 seconds").start)
+    return words.word_counts(batched, "value", ["stream", "batch_start"])

@@ -62,3 +62,14 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def ship_by_value(module) -> None:
+    """Send ``module``'s functions and classes to Python workers by value.
+
+    Executors then run the library's task-side code (Pandas functions, the
+    file writer) even where the package is not installed on them.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
