@@ -62,13 +62,15 @@ def merge_records(
     trim_keys: bool = False,
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     count_col: str | None = None,
+    as_sets: bool = False,
 ) -> DataFrame:
     """One merged record per distinct filled key, before any 'NA' step or key filter.
 
     ``order="sorted"`` joins each column's distinct cleaned values in
     code-point order; ``order="first_seen"`` in order of first appearance.
     ``trim_keys`` strips outer whitespace and control characters from the
-    filled key, so keys differing only there merge.
+    filled key, so keys differing only there merge. ``as_sets`` keeps each
+    column as the array of distinct cleaned values, the mergeable form.
     """
     if order not in ("sorted", "first_seen"):
         raise ValueError("order must be 'sorted' or 'first_seen'")
@@ -78,10 +80,10 @@ def merge_records(
         filled = filled.withColumn(KEY, strip_outer_control(KEY))
     if order == "sorted":
         local = [FILE_COL, BUCKET_COL] if scope == "file" else [BUCKET_COL]
-        merged = merge_sorted(filled, KEY, VALUE_COLUMNS, local_cols=local, count_col=count_col)
+        merged = merge_sorted(filled, KEY, VALUE_COLUMNS, local_cols=local, count_col=count_col, render=not as_sets)
     else:
-        if count_col:
-            raise ValueError("count_col is only offered with order='sorted'")
+        if count_col or as_sets:
+            raise ValueError("count_col and as_sets are only offered with order='sorted'")
         merged = merge_first_seen(filled, KEY, VALUE_COLUMNS, ORDER_COL)
     return merged.select(*SHEET_COLUMNS, *([count_col] if count_col else []))
 
@@ -104,3 +106,9 @@ def consolidate(
 def classifiable(records: DataFrame) -> DataFrame:
     """Consolidated records with a type text to classify: neither null nor ''."""
     return records.where(F.col("object_work_type") != "").select(KEY, "object_work_type")
+
+
+def consolidate_uploaded(records: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+    """Consolidate parsed sheet files, (sheet_file, record_no, 50 columns), in file and record order."""
+    rows = records.select(FILE_COL, F.col("record_no").alias(ORDER_COL), *SHEET_COLUMNS)
+    return consolidate(rows, scope="file", bucket_size=bucket_size)

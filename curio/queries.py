@@ -21,6 +21,7 @@ from curio.plans import classify as classify_plan
 from curio.plans import consolidate as cons
 from curio.plans import documents as documents_plan
 from curio.plans import exports
+from curio.plans import incremental
 from curio.plans import ingest as ingest_plan
 from curio.plans import schedule as sched
 from curio.session import materialize, new_work_dir
@@ -398,3 +399,12 @@ def batch_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = read_table(spark, base_dir, "text_lines")
     batched = lines.withColumn("batch_start", F.window("arrived_at", "5 seconds").start)
     return words.word_counts(batched, "value", ["stream", "batch_start"])
+
+
+# --- incremental consolidation -------------------------------------------------
+
+
+def incremental_consolidate(spark: SparkSession, base_dir: str, n_increments: int = 4) -> DataFrame:
+    """Merge sheet files into a persistent records table in landing-order increments; return its records."""
+    table = incremental.RecordsTable(spark, new_work_dir(spark, "records_table"))
+    return incremental.consolidate_incrementally(_rows(spark, base_dir), table, n_increments)
