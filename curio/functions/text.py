@@ -28,7 +28,9 @@ def scrub(c: str | Column) -> Column:
     Only spaces are trimmed, and nothing is trimmed afterwards, so 'a ?? b'
     keeps its two inner spaces and a trailing CR LF survives. Null stays null.
     """
-    return F.regexp_replace(F.trim(_col(c)), QUESTION_RUN_PATTERN, "")
+    trimmed = F.trim(_col(c))
+    # The regular expression runs only on the few cells that hold '??'.
+    return F.when(F.instr(trimmed, "??") > 0, F.regexp_replace(trimmed, QUESTION_RUN_PATTERN, "")).otherwise(trimmed)
 
 
 def sentinel_to_null(c: str | Column, sentinel: str = SENTINEL) -> Column:

@@ -48,6 +48,11 @@ def contains_join(
     return _contains_join_by_substrings(left, text_col, right, term_col, how)
 
 
+def _substring_at(length: int):
+    """A one-argument lambda taking a start position to the substring of ``length`` there."""
+    return lambda start: F.substring(F.col("_text"), start, F.lit(length))
+
+
 def _contains_join_by_substrings(
     left: DataFrame, text_col: str, right: DataFrame, term_col: str, how: str
 ) -> DataFrame:
@@ -62,7 +67,7 @@ def _contains_join_by_substrings(
             pieces.append(F.array(F.lit("")))
             continue
         starts = F.when(n >= length, F.sequence(F.lit(1), n - length + 1)).otherwise(F.array().cast("array<int>"))
-        pieces.append(F.transform(starts, lambda i, L=length: F.substring("_text", i, L)))
+        pieces.append(F.transform(starts, _substring_at(length)))
     subs = texts.select("_text", F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("_sub"))
     matches = subs.join(terms, F.col("_sub") == F.col(term_col)).drop("_sub")
     if how == "left_anti":

@@ -5,12 +5,12 @@ each column then holds the key's distinct cleaned values joined by one
 space and stripped of outer spaces. A column without any non-null cell
 gives ''.
 
-``merge_sorted`` orders the values by code point. It aggregates in two
-levels: first per (``local_cols``, key), where ``local_cols`` are the
-columns the rows are already partitioned by (the fill's file and bucket),
-so that level needs no shuffle; then per key. The first level both
-pre-aggregates before the shuffle and splits a hot key, such as a bulk lot
-spread over thousands of sheet rows, into one partial set per bucket.
+``merge_sorted`` orders the values by code point. It is one aggregation
+whose partial step runs in the tasks that hold the rows, before the
+shuffle: each task sends one de-duplicated set per key and column. The key
+fill partitions rows by file and position bucket, so even a hot key, such
+as a bulk lot spread over thousands of sheet rows, arrives at its final
+task as one small set per upstream task rather than as its rows.
 
 ``merge_first_seen`` keeps values in the order of the smallest order
 position where each first appears. It works on long (key, column, value)
@@ -37,7 +37,6 @@ def merge_sorted(
     df: DataFrame,
     key: str,
     value_cols: Sequence[str],
-    local_cols: Sequence[str] = (),
     render: bool = True,
     count_col: str | None = None,
 ) -> DataFrame:
@@ -47,23 +46,13 @@ def merge_sorted(
     (the mergeable form kept by incremental tables). ``count_col`` adds the
     number of rows merged into each key.
     """
-    local = list(local_cols)
     value_cols = list(value_cols)
     counts = [F.count(F.lit(1)).alias(count_col)] if count_col else []
-    if local:
-        partial = df.groupBy(*local, key).agg(
-            *[F.collect_set(scrub(c)).alias(c) for c in value_cols], *counts
-        )
-        merged = partial.groupBy(key).agg(
-            *[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in value_cols],
-            *([F.sum(count_col).alias(count_col)] if count_col else []),
-        )
-    else:
-        merged = df.groupBy(key).agg(*[F.collect_set(scrub(c)).alias(c) for c in value_cols], *counts)
+    merged = df.groupBy(key).agg(*[F.collect_set(scrub(c)).alias(c) for c in value_cols], *counts)
     if not render:
         return merged
     extra = [count_col] if count_col else []
-    return merged.select(key, *[_render(F.array_sort(c)).alias(c) for c in value_cols], *extra)
+    return merged.select(key, *[_render(F.sort_array(c)).alias(c) for c in value_cols], *extra)
 
 
 def merge_value_sets(df: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
@@ -75,7 +64,7 @@ def merge_value_sets(df: DataFrame, key: str, value_cols: Sequence[str]) -> Data
 
 def render_value_sets(df: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
     """Turn merged value arrays into the joined, code-point-sorted text of a record."""
-    return df.select(key, *[_render(F.array_sort(F.coalesce(c, F.array()))).alias(c) for c in value_cols])
+    return df.select(key, *[_render(F.sort_array(F.coalesce(c, F.array()))).alias(c) for c in value_cols])
 
 
 def merge_first_seen(
@@ -96,12 +85,8 @@ def merge_first_seen(
 
     first_seen = cells.groupBy(key, "_c", "_v").agg(F.min("_o").alias("_o"))
     per_column = first_seen.groupBy(key, "_c").agg(
-        F.array_sort(F.collect_list(F.when(F.col("_v").isNotNull(), F.struct("_o", "_v")))).alias("_vals")
-    )
-    per_column = per_column.withColumn("_text", _render(F.transform("_vals", lambda x: x["_v"])))
-    return per_column.groupBy(key).agg(
-        *[
-            F.coalesce(F.max(F.when(F.col("_c") == i, F.col("_text"))), F.lit("")).alias(c)
-            for i, c in enumerate(value_cols)
-        ]
+        F.sort_array(F.collect_list(F.when(F.col("_v").isNotNull(), F.struct("_o", "_v")))).alias("_vals")
     )
+    per_column = per_column.select(key, "_c", _render(F.transform("_vals", lambda x: x["_v"])).alias("_text"))
+    per_key = per_column.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_c", "_text"))).alias("_m"))
+    return per_key.select(key, *[F.coalesce(F.col("_m")[i], F.lit("")).alias(c) for i, c in enumerate(value_cols)])

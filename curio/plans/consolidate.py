@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curio.functions.text import is_valid_key, scrub, sentinel_to_null, strip_outer_control
-from curio.operators.fill import BUCKET_COL, DEFAULT_BUCKET_SIZE, forward_fill
+from curio.operators.fill import DEFAULT_BUCKET_SIZE, forward_fill
 from curio.operators.merge import merge_first_seen, merge_sorted
 from curio.schemas import KEY, SHEET_COLUMNS, VALUE_COLUMNS
 
@@ -75,12 +75,11 @@ def merge_records(
     if order not in ("sorted", "first_seen"):
         raise ValueError("order must be 'sorted' or 'first_seen'")
     needed = rows.select(ORDER_COL, FILE_COL, *SHEET_COLUMNS)
-    filled = fill_keys(needed, scope, bucket_size, keep_bucket=True).where(F.col(KEY).isNotNull())
+    filled = fill_keys(needed, scope, bucket_size).where(F.col(KEY).isNotNull())
     if trim_keys:
         filled = filled.withColumn(KEY, strip_outer_control(KEY))
     if order == "sorted":
-        local = [FILE_COL, BUCKET_COL] if scope == "file" else [BUCKET_COL]
-        merged = merge_sorted(filled, KEY, VALUE_COLUMNS, local_cols=local, count_col=count_col, render=not as_sets)
+        merged = merge_sorted(filled, KEY, VALUE_COLUMNS, count_col=count_col, render=not as_sets)
     else:
         if count_col or as_sets:
             raise ValueError("count_col and as_sets are only offered with order='sorted'")
