@@ -18,6 +18,7 @@ from curio.functions.text import document_name, is_valid_key
 from curio.operators import classify as clf
 from curio.operators import stats, words
 from curio.plans import classify as classify_plan
+from curio.plans import conditions
 from curio.plans import consolidate as cons
 from curio.plans import documents as documents_plan
 from curio.plans import exports
@@ -408,3 +409,8 @@ def incremental_consolidate(spark: SparkSession, base_dir: str, n_increments: in
     """Merge sheet files into a persistent records table in landing-order increments; return its records."""
     table = incremental.RecordsTable(spark, new_work_dir(spark, "records_table"))
     return incremental.consolidate_incrementally(_rows(spark, base_dir), table, n_increments)
+
+
+def object_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per catalogued object, the range and mean of the environment it was kept in."""
+    return conditions.object_conditions(_records(spark, base_dir), read_table(spark, base_dir, "condition_readings"))

@@ -26,7 +26,7 @@ def write_files(folder) -> None:
             record("2014-00001", "img.tif", '"film, negatives"', '"Cover says ""Guide, Ann"" \r\nline"'),
             record("", "", "", "continued"),
             "2014-00002,short",
-            record("2014-00003", "", "", '"back\\"slash"'),
+            record("2014-00003", "", "", '"back\\""slash"'),
         ]
     ) + "\r\n"
     lf = "\n".join([header().replace("Image", "image"), record("2015-00001", '" sp "', '""', '"t\nx"', n=50) + ",extra", record("2015-00002", n=50)])
