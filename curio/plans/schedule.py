@@ -58,16 +58,20 @@ def policies(lookup: DataFrame) -> DataFrame:
     return lookup.select(*POLICY_COLUMNS).distinct()
 
 
-def attach_policies(labelled: DataFrame, lookup: DataFrame, distinct: bool = True) -> DataFrame:
+def attach_policies(
+    labelled: DataFrame, lookup: DataFrame, distinct: bool = True, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Pair each labelled record with every policy whose category occurs inside its label.
 
-    ``labelled`` has ``accession_no_csv`` and ``predicted_label``. With
-    ``distinct`` the lookup's repeated policies and repeated pairs collapse;
-    without it every matching lookup row gives a row, repeats included.
+    ``labelled`` has ``accession_no_csv``, ``predicted_label`` and the
+    ``carry`` columns, which pass through. With ``distinct`` the lookup's
+    repeated policies and repeated pairs collapse; without it every
+    matching lookup row gives a row, repeats included.
     """
     side = policies(lookup) if distinct else lookup.select(*POLICY_COLUMNS)
-    joined = contains_join(labelled.select(KEY, "predicted_label"), "predicted_label", side, "artefact_type")
-    out = joined.select(KEY, "predicted_label", *POLICY_COLUMNS)
+    left = labelled.select(KEY, *carry, "predicted_label")
+    joined = contains_join(left, "predicted_label", side, "artefact_type")
+    out = joined.select(KEY, *carry, "predicted_label", *POLICY_COLUMNS)
     return out.distinct() if distinct else out
 
 
@@ -95,10 +99,8 @@ def predicted_schedule(
 ) -> DataFrame:
     """Due dates for predicted labels: one row per record and matching distinct policy."""
     labelled = predictions.select(KEY, TYPE_COL, F.col("prediction_label").alias("predicted_label"))
-    with_policy = attach_policies(labelled, lookup, distinct=True)
-    dated = due_dates(with_policy, as_of)
-    types = labelled.select(KEY, TYPE_COL)
-    return dated.join(types, on=KEY).select(
+    with_policy = attach_policies(labelled, lookup, distinct=True, carry=(TYPE_COL,))
+    return due_dates(with_policy, as_of).select(
         KEY, TYPE_COL, "artefact_type", "next_reg_cleaning_on", "next_conservation_cleaning_on"
     )
 
