@@ -26,6 +26,7 @@ from curio.plans import incremental
 from curio.plans import ingest as ingest_plan
 from curio.plans import schedule as sched
 from curio.session import materialize, new_work_dir
+from curio.sinks.quarantine import write_quarantine
 from curio.schemas import KEY, SHEET_COLUMNS
 from curio.sources.tables import read_catalog_rows, read_lookup, read_table
 
@@ -94,8 +95,8 @@ def fill_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows before the first keyed row of their file, which belong to no record."""
-    return cons.orphan_rows(_rows(spark, base_dir))
+    """Rows before the first keyed row of their file, which belong to no record; kept in a quarantine table."""
+    return write_quarantine(cons.orphan_rows(_rows(spark, base_dir)), new_work_dir(spark, "orphan_rows"))
 
 
 def row_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,7 +185,8 @@ def invalid_key_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged records whose key is not an accession number, with the sheet rows they absorbed."""
     from curio.plans.quarantine import invalid_key_records
 
-    return invalid_key_records(_rows(spark, base_dir)).select(KEY, "sheet_rows")
+    kept = write_quarantine(invalid_key_records(_rows(spark, base_dir)), new_work_dir(spark, "invalid_key_records"))
+    return kept.select(KEY, "sheet_rows")
 
 
 

@@ -75,3 +75,18 @@ def test_tokens_and_stopwords(spark):
     df = spark.createDataFrame([("NA Black-and-white (café) artists' a_b",), ("()",)], "t string")
     got = [r.tokens for r in clf.tokens(df, "t").collect()]
     assert got == [["black", "and", "white", "caf", "artists", "a_b"], []]
+
+
+def test_embedding_laws(spark, small_tables):
+    from curio import queries as q
+
+    a = {r.accession_no_csv: r.features for r in q.word2vec_embed(spark, small_tables, seed=5).collect()}
+    b = {r.accession_no_csv: r.features for r in q.word2vec_embed(spark, small_tables, seed=5).collect()}
+    assert a == b
+    assert all(len(v) == 100 and all(x == x and abs(x) != float("inf") for x in v) for v in a.values())
+    toks = {r.accession_no_csv: tuple(r.tokens) for r in q.remove_stopwords(spark, small_tables).collect()}
+    by_tokens: dict = {}
+    for k, t in toks.items():
+        by_tokens.setdefault(t, set()).add(tuple(a[k]))
+    assert all(len(v) == 1 for v in by_tokens.values())
+    assert all(v == (0.0,) * 100 for t, vs in by_tokens.items() if not t for v in vs)
