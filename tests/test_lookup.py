@@ -40,3 +40,11 @@ def test_anti_join_paths(spark, limit):
     got = sorted(r.k for r in contains_join(left, "t", right, "term", how="left_anti", max_broadcast_rows=limit).collect())
     matched = {k for k, _, _ in brute_force(TEXTS, TERMS)}
     assert got == sorted(k for k, _ in TEXTS if k not in matched)
+
+
+@pytest.mark.parametrize("limit", [10_000, 0])
+def test_empty_term_matches_every_text(spark, limit):
+    left = spark.createDataFrame([("a", "x"), ("b", ""), ("c", None)], "k string, t string")
+    right = spark.createDataFrame([("",), ("x",)], "term string")
+    got = sorted(tuple(r) for r in contains_join(left, "t", right, "term", max_broadcast_rows=limit).select("k", "term").collect())
+    assert got == [("a", ""), ("a", "x"), ("b", "")]

@@ -72,3 +72,13 @@ def test_merge_counts_rows(spark):
     df = spark.createDataFrame([("K", "a"), ("K", "a"), ("L", None)], "k string, v string")
     got = {r.k: r.n for r in merge_sorted(df, "k", ["v"], count_col="n").collect()}
     assert got == {"K": 2, "L": 1}
+
+
+def test_consolidation_ignores_partitioning_and_bucket_size(spark, odd_tables):
+    from curio.sources.tables import read_catalog_rows
+
+    rows = read_catalog_rows(spark, odd_tables)
+    base = sorted(map(repr, consolidate(rows).collect()))
+    for parts, bucket in [(1, 1 << 18), (13, 64), (5, 7)]:
+        got = sorted(map(repr, consolidate(rows.repartition(parts), bucket_size=bucket).collect()))
+        assert got == base
