@@ -23,6 +23,7 @@ from curio.plans import documents as documents_plan
 from curio.plans import exports
 from curio.plans import schedule as sched
 from curio.session import materialize
+from curio.sources.tables import read_catalog_rows, read_lookup
 
 
 @dataclass
@@ -64,3 +65,27 @@ def ingest(
     )
     counts = [("catalog_csv", n_records), ("documents", n_records), ("schedule_csv", schedule.count())]
     return spark.createDataFrame(counts, "output string, rows bigint")
+
+
+def run_ingest(
+    spark: SparkSession,
+    input_dir: str,
+    documents: str,
+    catalog_csv: str,
+    schedule_csv: str,
+    as_of: dt.date = sched.DEFAULT_AS_OF,
+    now: dt.datetime = docs.DEFAULT_NOW,
+    single_file_reports: bool = False,
+) -> DataFrame:
+    """Run the job on the sheet rows and lookup landed under ``input_dir``.
+
+    Sheet rows are read with the fixed 50-column all-string layout.
+    """
+    return ingest(
+        read_catalog_rows(spark, input_dir),
+        read_lookup(spark, input_dir),
+        IngestOutputs(documents=documents, catalog_csv=catalog_csv, schedule_csv=schedule_csv),
+        as_of=as_of,
+        now=now,
+        single_file_reports=single_file_reports,
+    )

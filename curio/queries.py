@@ -25,6 +25,7 @@ from curio.plans import exports
 from curio.plans import incremental
 from curio.plans import ingest as ingest_plan
 from curio.plans import schedule as sched
+from curio.plans.quarantine import invalid_key_records
 from curio.session import materialize, new_work_dir
 from curio.sinks.quarantine import write_quarantine
 from curio.schemas import KEY, SHEET_COLUMNS
@@ -182,14 +183,14 @@ def approx_type_frequency(spark: SparkSession, base_dir: str, max_items: int = 1
 
 
 def invalid_key_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merged records whose key is not an accession number, with the sheet rows they absorbed."""
-    from curio.plans.quarantine import invalid_key_records
+    """Merged records whose key is not an accession number, with the sheet rows they absorbed.
 
+    The quarantine table keeps every merged column; the result lists its keys.
+    """
     kept = write_quarantine(invalid_key_records(_rows(spark, base_dir)), new_work_dir(spark, "invalid_key_records"))
     return kept.select(KEY, "sheet_rows")
 
 
-
 # --- labelling and scheduling ------------------------------------------------
 
 
@@ -240,9 +241,7 @@ def cleaning_schedule(spark: SparkSession, base_dir: str, as_of=sched.DEFAULT_AS
 def lookup_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lookup rows that would mislead labelling or scheduling; the report is also written out."""
     report = sched.lookup_validation(read_lookup(spark, base_dir))
-    out = new_work_dir(spark, "type_lookup_validation")
-    report.write.parquet(out)
-    return spark.read.parquet(out)
+    return write_quarantine(report, new_work_dir(spark, "type_lookup_validation"))
 
 
 def label_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -337,8 +336,7 @@ def document_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def json_document_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one document file per record and return (id, file_name, document) read back from the files."""
-    root = new_work_dir(spark, "documents")
-    folder = documents_plan.export_documents(_records(spark, base_dir), root, path=root + "/")
+    folder = documents_plan.export_documents(_records(spark, base_dir), new_work_dir(spark, "documents"))
     return documents_plan.read_document_files(spark, folder)
 
 
@@ -369,10 +367,9 @@ def schedule_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole job; returns rows written per output."""
     root = new_work_dir(spark, "ingest")
-    outputs = ingest_plan.IngestOutputs(
-        documents=f"{root}/documents", catalog_csv=f"{root}/catalog_csv", schedule_csv=f"{root}/schedule_csv"
+    return ingest_plan.run_ingest(
+        spark, base_dir, f"{root}/documents", f"{root}/catalog_csv", f"{root}/schedule_csv"
     )
-    return ingest_plan.ingest(_rows(spark, base_dir), read_lookup(spark, base_dir), outputs)
 
 
 # --- statistics and words ----------------------------------------------------
