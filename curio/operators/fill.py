@@ -9,14 +9,16 @@ Here the order column is cut into contiguous buckets of ``bucket_size``
 positions and the fill runs in three steps:
 
 1. a windowed fill inside each (group, bucket), spread over many tasks;
-2. a small table with the last non-null value of each (group, bucket), and
-   for each bucket the last such value of all *earlier* buckets of its group;
-3. a join of that carry back onto the rows, taking the local fill when it
-   exists and the carry otherwise.
-
-The small table has one row per bucket, so it grows with the data divided
-by ``bucket_size``. The join keys equal the window's partitioning keys, so
-the rows are shuffled once; only the small table moves again.
+2. a small carry table: the last non-null value of each (group, bucket),
+   and for each bucket the last such value of all *earlier* buckets of its
+   group. The carry is itself computed in two levels (within runs of
+   ``carry_fanout`` buckets, then across runs), so no task holds more than
+   a run's bucket summaries or the run summaries;
+3. a join of the carry onto the rows, taking the local fill when it exists
+   and the carry otherwise.
+
+The join keys equal the window's partitioning keys, so the rows are
+shuffled once; only the small carry table moves again.
 """
 
 from __future__ import annotations
@@ -28,7 +30,10 @@ from pyspark.sql import functions as F
 
 # Positions of the order column per bucket. A bucket's rows meet in one
 # window task, so this bounds the size of any fill task.
-DEFAULT_BUCKET_SIZE = 1 << 18
+DEFAULT_BUCKET_SIZE = 1 << 14
+
+# Buckets per run in the first level of the carry computation.
+DEFAULT_CARRY_FANOUT = 1 << 12
 
 BUCKET_COL = "_fill_bucket"
 
@@ -48,6 +53,7 @@ def forward_fill(
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     out_col: str | None = None,
     keep_bucket: bool = False,
+    carry_fanout: int = DEFAULT_CARRY_FANOUT,
 ) -> DataFrame:
     """Fill nulls in ``col`` with the nearest non-null value at a smaller ``order_col``.
 
@@ -68,18 +74,7 @@ def forward_fill(
     )
     local = rows.withColumn("_fill_local", F.last(F.col(col), ignorenulls=True).over(in_bucket))
 
-    # Last non-null value of each bucket: the one at the greatest order position.
-    bucket_last = rows.groupBy(*groups, BUCKET_COL).agg(
-        F.max(
-            F.when(F.col(col).isNotNull(), F.struct(F.col(order_col).alias("o"), F.col(col).alias("v")))
-        ).alias("_fill_last")
-    )
-    earlier = Window.partitionBy(*groups).orderBy(BUCKET_COL).rowsBetween(Window.unboundedPreceding, -1)
-    carry = bucket_last.select(
-        *groups,
-        BUCKET_COL,
-        F.last(F.col("_fill_last.v"), ignorenulls=True).over(earlier).alias("_fill_carry"),
-    )
+    carry = _carry(rows, col, order_col, groups, carry_fanout)
 
     filled = local.join(carry, on=[*groups, BUCKET_COL], how="left").withColumn(
         out_col, F.coalesce(F.col("_fill_local"), F.col("_fill_carry"))
@@ -88,3 +83,34 @@ def forward_fill(
     if not keep_bucket:
         filled = filled.drop(BUCKET_COL)
     return filled
+
+
+def _last_value(col: str, order: str):
+    """Aggregate: the non-null ``col`` at the greatest ``order``, as a struct (o, v)."""
+    return F.max(F.when(F.col(col).isNotNull(), F.struct(F.col(order).alias("o"), F.col(col).alias("v"))))
+
+
+def _carry(rows: DataFrame, col: str, order_col: str, groups: list[str], fanout: int) -> DataFrame:
+    """(groups, bucket, carry): the last non-null value of all earlier buckets of the group."""
+    if fanout < 2:
+        raise ValueError("carry_fanout must be at least 2")
+    run = F.floor(F.col(BUCKET_COL) / F.lit(fanout)).cast("long")
+    buckets = rows.groupBy(*groups, BUCKET_COL).agg(_last_value(col, order_col).alias("_last"))
+    buckets = buckets.withColumn("_run", run)
+
+    # Level 1: within each run of buckets.
+    earlier_in_run = Window.partitionBy(*groups, "_run").orderBy(BUCKET_COL).rowsBetween(Window.unboundedPreceding, -1)
+    in_run = buckets.select(
+        *groups,
+        BUCKET_COL,
+        "_run",
+        F.last(F.col("_last.v"), ignorenulls=True).over(earlier_in_run).alias("_carry_run"),
+    )
+    # Level 2: across runs, over one summary row per run.
+    runs = buckets.groupBy(*groups, "_run").agg(F.max(F.col("_last")).alias("_run_last"))
+    earlier_runs = Window.partitionBy(*groups).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    across = runs.select(
+        *groups, "_run", F.last(F.col("_run_last.v"), ignorenulls=True).over(earlier_runs).alias("_carry_runs")
+    )
+    carry = in_run.join(across, on=[*groups, "_run"], how="left")
+    return carry.select(*groups, BUCKET_COL, F.coalesce("_carry_run", "_carry_runs").alias("_fill_carry"))

@@ -35,13 +35,14 @@ def make_rows(seed: int):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("bucket_size", [1, 3, 16, 1 << 18])
+@pytest.mark.parametrize("bucket_size,fanout", [(1, 2), (3, 3), (16, 2), (16, 4096), (1 << 18, 4096)])
 @pytest.mark.parametrize("grouped", [True, False])
-def test_bucketed_fill_equals_sequential(spark, seed, bucket_size, grouped):
+def test_bucketed_fill_equals_sequential(spark, seed, bucket_size, fanout, grouped):
     rows = make_rows(seed)
     df = spark.createDataFrame(rows, "row_idx long, sheet_file string, k string").repartition(5)
     groups = ["sheet_file"] if grouped else []
-    got = {r[0]: r[1] for r in forward_fill(df, "k", "row_idx", groups, bucket_size=bucket_size).select("row_idx", "k").collect()}
+    filled = forward_fill(df, "k", "row_idx", groups, bucket_size=bucket_size, carry_fanout=fanout)
+    got = {r[0]: r[1] for r in filled.select("row_idx", "k").collect()}
     assert got == sequential_fill(rows, grouped)
 
 

@@ -19,13 +19,13 @@ def physical_plan(df) -> str:
 def test_no_python_and_no_single_partition_over_rows(spark, small_tables, job):
     plan = physical_plan(job(spark, small_tables))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    # A fill over one global sequence gathers only its carry table, one row
-    # per position bucket, into a single partition; never the rows.
+    # A fill over one global sequence gathers only its run summaries, one row
+    # per run of position buckets, into a single partition; never the rows.
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             below = lines[i + 1]
-            assert "Aggregate" in below and "_fill_bucket" in below, f"single-partition exchange over rows: {below}"
+            assert "Aggregate" in below and "_run" in below, f"single-partition exchange over rows: {below}"
 
 
 def test_key_filter_is_pushed_below_the_merge(spark, small_tables):
