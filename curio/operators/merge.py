@@ -75,15 +75,14 @@ def merge_first_seen(
 ) -> DataFrame:
     """One row per distinct ``key``: distinct cleaned values in order of first appearance."""
     value_cols = list(value_cols)
-    cells = df.select(
-        key,
-        F.col(order_col).alias("_o"),
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("c"), scrub(c).alias("v")) for i, c in enumerate(value_cols)])
-        ).alias("_cell"),
-    ).select(key, "_o", F.col("_cell.c").alias("_c"), F.col("_cell.v").alias("_v"))
-
-    first_seen = cells.groupBy(key, "_c", "_v").agg(F.min("_o").alias("_o"))
+    # Only non-null cells travel, plus one marker cell per row (column -1) so
+    # that a key whose cells are all null still gets its row of ''.
+    entries = [F.struct(F.lit(-1).alias("c"), F.lit(None).cast("string").alias("v"))]
+    entries += [F.struct(F.lit(i).alias("c"), scrub(c).alias("v")) for i, c in enumerate(value_cols)]
+    cells = df.select(key, F.col(order_col).alias("_o"), F.inline(F.array(*entries))).where(
+        F.col("v").isNotNull() | (F.col("c") == -1)
+    )
+    first_seen = cells.groupBy(key, F.col("c").alias("_c"), F.col("v").alias("_v")).agg(F.min("_o").alias("_o"))
     per_column = first_seen.groupBy(key, "_c").agg(
         F.sort_array(F.collect_list(F.when(F.col("_v").isNotNull(), F.struct("_o", "_v")))).alias("_vals")
     )

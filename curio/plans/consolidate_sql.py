@@ -132,3 +132,16 @@ WITH filled AS ({_filled("file")})
 SELECT fkey AS {KEY}, count(*) AS sheet_rows FROM filled
 WHERE fkey IS NOT NULL AND NOT regexp_matches(fkey, '^[0-9]{{4}}-') GROUP BY fkey
 """
+REDELIVERED_RECORDS_SQL = f"""
+WITH filled AS (
+  SELECT sheet_file, loaded_at, title_text,
+    last_value({KEY} IGNORE NULLS) OVER (PARTITION BY sheet_file ORDER BY row_idx
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fkey
+  FROM catalog_rows
+)
+SELECT fkey AS {KEY}, count(DISTINCT sheet_file) AS n_files, list_sort(list(DISTINCT sheet_file)) AS sheet_files,
+  min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+  count(DISTINCT {_scrub("title_text")}) AS n_titles
+FROM filled WHERE fkey IS NOT NULL AND regexp_matches(fkey, '^[0-9]{{4}}-')
+GROUP BY fkey HAVING count(DISTINCT sheet_file) >= 2
+"""

@@ -17,6 +17,7 @@ from curio.functions.ids import key_uuid
 from curio.functions.text import document_name, is_valid_key
 from curio.operators import classify as clf
 from curio.operators import stats, words
+from curio.plans import audit
 from curio.plans import classify as classify_plan
 from curio.plans import conditions
 from curio.plans import consolidate as cons
@@ -413,3 +414,8 @@ def incremental_consolidate(spark: SparkSession, base_dir: str, n_increments: in
 def object_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per catalogued object, the range and mean of the environment it was kept in."""
     return conditions.object_conditions(_records(spark, base_dir), read_table(spark, base_dir, "condition_readings"))
+
+
+def redelivered_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accession numbers delivered in two or more sheet files, with files, landing times and title count."""
+    return audit.redelivered_records(_rows(spark, base_dir))
