@@ -9,6 +9,7 @@ from curio.plans import exports
 from curio.session import new_work_dir
 from curio.sinks import generations
 
+# Made-up report rows with commas, quotes, padded text, an empty value and line breaks.
 ROWS = [
     ("2014-00001", "film, negatives", 'Says "hi", ok'),
     ("2014-00002 ", " padded ", "line\nbreak"),

@@ -6,6 +6,8 @@ import pytest
 
 from curio.operators.lookup import contains_join
 
+# Made-up type texts and lookup terms: substrings inside words, a padded term,
+# a capitalised text, a repeated term, a null on each side.
 TEXTS = [
     ("r1", "gold ring"),
     ("r2", "folder of prints"),

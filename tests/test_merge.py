@@ -46,6 +46,7 @@ def test_first_seen_order(spark):
 
 
 def test_consolidate_keeps_valid_keys_and_nulls_sentinels(spark):
+    # Made-up sheet rows: an orphan, a continuation, an NA key, a bare year key and a padded key.
     def row(idx, key, **vals):
         return (idx, "f.csv", *[key if c == "accession_no_csv" else vals.get(c) for c in SHEET_COLUMNS])
 

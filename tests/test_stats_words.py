@@ -7,6 +7,7 @@ import pytest
 from curio.operators.stats import complete_vectors, pearson_matrix, spearman_matrix
 from curio.operators.words import split_words, word_counts
 
+# Four made-up reading vectors; position 2 is constant.
 ROWS = [([1.0, 0.0, 0.0, -2.0],), ([4.0, 5.0, 0.0, 3.0],), ([6.0, 7.0, 0.0, 8.0],), ([9.0, 0.0, 0.0, 1.0],)]
 
 
