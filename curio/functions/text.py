@@ -22,21 +22,44 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quote_name(name: str) -> str:
+    """A column name quoted for Spark SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def scrub_sql(name: str) -> str:
+    """Spark SQL text of ``scrub`` for the column ``name``.
+
+    Wide tables build one such expression per column; as text each costs a
+    single call into the JVM instead of one per function.
+    """
+    trimmed = f"trim({quote_name(name)})"
+    # The regular expression runs only on the few cells that hold '??'.
+    return f"CASE WHEN instr({trimmed}, '??') > 0 THEN regexp_replace({trimmed}, '[?]{{2,}}', '') ELSE {trimmed} END"
+
+
 def scrub(c: str | Column) -> Column:
     """Strip outer U+0020 spaces, then delete every run of two or more '?'.
 
     Only spaces are trimmed, and nothing is trimmed afterwards, so 'a ?? b'
     keeps its two inner spaces and a trailing CR LF survives. Null stays null.
     """
-    trimmed = F.trim(_col(c))
-    # The regular expression runs only on the few cells that hold '??'.
+    if isinstance(c, str):
+        return F.expr(scrub_sql(c))
+    trimmed = F.trim(c)
     return F.when(F.instr(trimmed, "??") > 0, F.regexp_replace(trimmed, QUESTION_RUN_PATTERN, "")).otherwise(trimmed)
 
 
+def sentinel_to_null_sql(name: str, sentinel: str = SENTINEL) -> str:
+    """Spark SQL text of ``sentinel_to_null`` for the column ``name``."""
+    return f"nullif({quote_name(name)}, '{sentinel}')"
+
+
 def sentinel_to_null(c: str | Column, sentinel: str = SENTINEL) -> Column:
     """A value exactly equal to the sentinel becomes null; everything else stays."""
-    col = _col(c)
-    return F.when(col == F.lit(sentinel), F.lit(None).cast("string")).otherwise(col)
+    if isinstance(c, str):
+        return F.expr(sentinel_to_null_sql(c, sentinel))
+    return F.when(c == F.lit(sentinel), F.lit(None).cast("string")).otherwise(c)
 
 
 def strip_outer_control(c: str | Column) -> Column:

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curio.functions.text import scrub
+from curio.functions.text import quote_name, scrub, scrub_sql
 
 
 def _render(values: Column) -> Column:
@@ -48,11 +48,11 @@ def merge_sorted(
     """
     value_cols = list(value_cols)
     counts = [F.count(F.lit(1)).alias(count_col)] if count_col else []
-    merged = df.groupBy(key).agg(*[F.collect_set(scrub(c)).alias(c) for c in value_cols], *counts)
+    sets = [F.expr(f"collect_set({scrub_sql(c)}) AS {quote_name(c)}") for c in value_cols]
+    merged = df.groupBy(key).agg(*sets, *counts)
     if not render:
         return merged
-    extra = [count_col] if count_col else []
-    return merged.select(key, *[_render(F.sort_array(c)).alias(c) for c in value_cols], *extra)
+    return render_value_sets(merged, key, value_cols, keep=[count_col] if count_col else [])
 
 
 def merge_value_sets(df: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
@@ -62,9 +62,14 @@ def merge_value_sets(df: DataFrame, key: str, value_cols: Sequence[str]) -> Data
     )
 
 
-def render_value_sets(df: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
+def render_value_sets(
+    df: DataFrame, key: str, value_cols: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Turn merged value arrays into the joined, code-point-sorted text of a record."""
-    return df.select(key, *[_render(F.sort_array(F.coalesce(c, F.array()))).alias(c) for c in value_cols])
+    texts = [
+        f"trim(concat_ws(' ', sort_array(coalesce({quote_name(c)}, array())))) AS {quote_name(c)}" for c in value_cols
+    ]
+    return df.selectExpr(quote_name(key), *texts, *[quote_name(k) for k in keep])
 
 
 def merge_first_seen(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curio.functions.text import is_valid_key, scrub, sentinel_to_null, strip_outer_control
+from curio.functions.text import is_valid_key, quote_name, scrub_sql, sentinel_to_null_sql, strip_outer_control
 from curio.operators.fill import DEFAULT_BUCKET_SIZE, forward_fill
 from curio.operators.merge import merge_first_seen, merge_sorted
 from curio.schemas import KEY, SHEET_COLUMNS, VALUE_COLUMNS
@@ -45,14 +45,20 @@ def orphan_rows(rows: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> Data
     return filled.where(F.col(KEY).isNull()).select(ORDER_COL, FILE_COL, "line_no")
 
 
+def _rewrite(df: DataFrame, columns, to_sql) -> DataFrame:
+    """Replace the given columns by SQL expressions of themselves, in one projection."""
+    chosen = set(columns)
+    return df.selectExpr(*[f"{to_sql(c)} AS {quote_name(c)}" if c in chosen else quote_name(c) for c in df.columns])
+
+
 def scrub_rows(rows: DataFrame) -> DataFrame:
     """Clean every value cell (not the key) of the sheet rows."""
-    return rows.withColumns({c: scrub(c) for c in VALUE_COLUMNS})
+    return _rewrite(rows, VALUE_COLUMNS, scrub_sql)
 
 
 def nulls_for_sentinel(df: DataFrame, columns=SHEET_COLUMNS) -> DataFrame:
     """Turn values exactly equal to 'NA' into null in the given columns."""
-    return df.withColumns({c: sentinel_to_null(c) for c in columns})
+    return _rewrite(df, columns, sentinel_to_null_sql)
 
 
 def merge_records(

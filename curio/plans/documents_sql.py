@@ -8,7 +8,7 @@ from curio.schemas import KEY, SHEET_COLUMNS
 # Short JSON escapes, in the order they are applied after the backslash itself.
 _SHORT_ESCAPES = [('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"), ("\b", "\\b"), ("\f", "\\f")]
 # Characters written as \u escapes with lower-case hex digits.
-_HTML_UNSAFE = ["<", ">", "&", "=", "'", " ", " "]
+_HTML_UNSAFE = ["<", ">", "&", "=", "'", "\u2028", "\u2029"]
 
 
 def _lit(s: str) -> str:
