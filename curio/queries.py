@@ -330,6 +330,11 @@ def flatten_content_plain(spark: SparkSession, base_dir: str) -> DataFrame:
     return recs.select(KEY, docs.flatten_content_plain(SHEET_COLUMNS).alias("content"))
 
 
+def document_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each record's search document as columns, before serialisation."""
+    return documents_plan.envelope_fields(_records(spark, base_dir))
+
+
 def document_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each record's search document as JSON text."""
     return documents_plan.document_json(_records(spark, base_dir))

@@ -61,3 +61,15 @@ def test_consolidate_uploaded(spark, tmp_path):
     recs = {r.accession_no_csv: r for r in consolidate_uploaded(read_sheets(spark, str(tmp_path))).collect()}
     assert set(recs) == {"2014-00001", "2014-00002", "2014-00003", "2015-00001", "2015-00002"}
     assert recs["2014-00001"].title_text.endswith(" continued")
+
+
+def test_spark_csv_reader_agrees_on_lf_files(spark, tmp_path):
+    from curio.sources.sheets import read_sheets_spark
+
+    # Made-up LF-only sheet file with quoted commas, doubled quotes and a line break.
+    body = "\n".join([header(), record("2015-00001", '"a, b"', '"say ""hi"""', '"two\nlines"'), record("", "", "", "more")]) + "\n"
+    with open(tmp_path / "lf.csv", "w", newline="") as fh:
+        fh.write(body)
+    exact = [tuple(r)[2:] for r in read_sheets(spark, str(tmp_path)).orderBy("record_no").collect()]
+    spark_rows = [tuple(r)[2:] for r in read_sheets_spark(spark, str(tmp_path)).orderBy("scan_ordinal").collect()]
+    assert exact == spark_rows
