@@ -14,23 +14,19 @@ task as one small set per upstream task rather than as its rows.
 
 ``merge_first_seen`` keeps values in the order of the smallest order
 position where each first appears. It works on long (key, column, value)
-rows, so a hot key's values spread over all tasks by value before the
-per-column ordering and the final pivot back to one row per key.
+rows: the first positions are found per value, so a hot key's values
+spread over all tasks, and only each key's distinct values meet to be
+ordered and joined per column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curio.functions.text import quote_name, scrub, scrub_sql
-
-
-def _render(values: Column) -> Column:
-    """Join a value array with single spaces and strip outer spaces; no values give ''."""
-    return F.trim(F.concat_ws(" ", values))
+from curio.functions.text import quote_name, scrub_sql
 
 
 def merge_sorted(
@@ -83,14 +79,16 @@ def merge_first_seen(
     # Only non-null cells travel, plus one marker cell per row (column -1) so
     # that a key whose cells are all null still gets its row of ''.
     entries = [F.struct(F.lit(-1).alias("c"), F.lit(None).cast("string").alias("v"))]
-    entries += [F.struct(F.lit(i).alias("c"), scrub(c).alias("v")) for i, c in enumerate(value_cols)]
-    cells = df.select(key, F.col(order_col).alias("_o"), F.inline(F.array(*entries))).where(
+    entries += [F.struct(F.lit(i).alias("c"), F.expr(scrub_sql(c)).alias("v")) for i, c in enumerate(value_cols)]
+    cells = df.select(key, F.col(order_col).alias("o"), F.inline(F.array(*entries))).where(
         F.col("v").isNotNull() | (F.col("c") == -1)
     )
-    first_seen = cells.groupBy(key, F.col("c").alias("_c"), F.col("v").alias("_v")).agg(F.min("_o").alias("_o"))
-    per_column = first_seen.groupBy(key, "_c").agg(
-        F.sort_array(F.collect_list(F.when(F.col("_v").isNotNull(), F.struct("_o", "_v")))).alias("_vals")
-    )
-    per_column = per_column.select(key, "_c", _render(F.transform("_vals", lambda x: x["_v"])).alias("_text"))
-    per_key = per_column.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_c", "_text"))).alias("_m"))
-    return per_key.select(key, *[F.coalesce(F.col("_m")[i], F.lit("")).alias(c) for i, c in enumerate(value_cols)])
+    first_seen = cells.groupBy(key, "c", "v").agg(F.min("o").alias("o"))
+    per_key = first_seen.groupBy(key).agg(F.collect_list(F.struct("c", "o", "v")).alias("_cells"))
+    texts = [
+        "trim(concat_ws(' ', transform(sort_array(transform("
+        f"filter(_cells, x -> x.c = {i} AND x.v IS NOT NULL), x -> named_struct('o', x.o, 'v', x.v))), x -> x.v)))"
+        f" AS {quote_name(c)}"
+        for i, c in enumerate(value_cols)
+    ]
+    return per_key.selectExpr(quote_name(key), *texts)
