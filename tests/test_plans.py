@@ -38,3 +38,11 @@ def test_scan_reads_only_needed_columns(spark, small_tables):
     plan = q.forward_fill(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<row_idx:bigint,accession_no_csv:string>" in plan or "row_idx" in plan
     assert "image" not in plan
+
+
+@pytest.mark.parametrize("job", [q.surrogate_id, q.document_name_query, q.object_conditions], ids=lambda f: f.__name__)
+def test_key_only_jobs_skip_the_value_merge(spark, small_tables, job):
+    plan = physical_plan(job(spark, small_tables))
+    assert "collect_set" not in plan
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "catalog_rows" in line]
+    assert scans and all("title_text" not in line for line in scans)
