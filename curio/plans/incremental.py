@@ -33,6 +33,10 @@ from curio.schemas import KEY, SHEET_COLUMNS, VALUE_COLUMNS
 from curio.session import list_dir, path_exists
 
 
+COMMIT_SCHEMA = "increment string, folder string"
+SNAPSHOT_SCHEMA = "folder string, increments array<string>"
+
+
 class RecordsTable:
     """Consolidated records kept as mergeable value sets in a folder."""
 
@@ -42,15 +46,15 @@ class RecordsTable:
 
     # -- commit log -----------------------------------------------------------
 
-    def _entries(self, kind: str) -> DataFrame | None:
+    def _entries(self, kind: str, schema: str) -> DataFrame | None:
         names = list_dir(self.spark, f"{self.root}/{kind}")
         if not names:
             return None
-        return self.spark.read.json([f"{self.root}/{kind}/{n}" for n in names])
+        return self.spark.read.schema(schema).json([f"{self.root}/{kind}/{n}" for n in names])
 
     def applied(self) -> set[str]:
         """Ids of the committed increments (one small entry per increment)."""
-        entries = self._entries("_commits")
+        entries = self._entries("_commits", COMMIT_SCHEMA)
         return set() if entries is None else {r["increment"] for r in entries.select("increment").collect()}
 
     def is_applied(self, increment: str) -> bool:
@@ -66,7 +70,7 @@ class RecordsTable:
         sets = cons.merge_records(rows, as_sets=True)
         folder = f"{self.root}/increments/{increment}-{uuid.uuid4().hex[:8]}"
         sets.write.parquet(folder)
-        entry = self.spark.createDataFrame([(increment, folder)], "increment string, folder string")
+        entry = self.spark.createDataFrame([(increment, folder)], COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{increment}")
         return True
 
@@ -76,7 +80,7 @@ class RecordsTable:
         name = f"{len(list_dir(self.spark, f'{self.root}/_snapshots')):08d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.root}/snapshots/{name}"
         self.state().write.parquet(folder)
-        entry = self.spark.createDataFrame([(folder, covered)], "folder string, increments array<string>")
+        entry = self.spark.createDataFrame([(folder, covered)], SNAPSHOT_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_snapshots/{name}")
         return folder
 
@@ -88,10 +92,10 @@ class RecordsTable:
         covered: set[str] = set()
         snaps = list_dir(self.spark, f"{self.root}/_snapshots")
         if snaps:
-            latest = self.spark.read.json(f"{self.root}/_snapshots/{snaps[-1]}").first()
+            latest = self.spark.read.schema(SNAPSHOT_SCHEMA).json(f"{self.root}/_snapshots/{snaps[-1]}").first()
             folders.append(latest["folder"])
             covered = set(latest["increments"])
-        commits = self._entries("_commits")
+        commits = self._entries("_commits", COMMIT_SCHEMA)
         if commits is not None:
             for r in commits.select("increment", "folder").collect():
                 if r["increment"] not in covered:
