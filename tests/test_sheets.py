@@ -73,3 +73,17 @@ def test_spark_csv_reader_agrees_on_lf_files(spark, tmp_path):
     exact = [tuple(r)[2:] for r in read_sheets(spark, str(tmp_path)).orderBy("record_no").collect()]
     spark_rows = [tuple(r)[2:] for r in read_sheets_spark(spark, str(tmp_path)).orderBy("scan_ordinal").collect()]
     assert exact == spark_rows
+
+
+def test_empty_header_only_and_unterminated_files(spark, tmp_path):
+    # Made-up edge files: empty, header only, last record without a line break, blank line inside.
+    files = {
+        "empty.csv": "",
+        "header.csv": header() + "\r\n",
+        "tail.csv": header() + "\n" + record("2019-00001", "x") + "\n\n" + record("2019-00002", '"y\r\nz"'),
+    }
+    for name, body in files.items():
+        with open(tmp_path / name, "w", newline="") as fh:
+            fh.write(body)
+    rows = sorted((r.sheet_file, r.record_no, r.accession_no_csv, r.image) for r in read_sheets(spark, str(tmp_path)).collect())
+    assert rows == [("tail.csv", 1, "2019-00001", "x"), ("tail.csv", 2, "2019-00002", "y\r\nz")]
