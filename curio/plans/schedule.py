@@ -124,3 +124,24 @@ def label_frequencies(pairs: DataFrame) -> DataFrame:
     counts = pairs.groupBy("artefact_type").agg(F.count(F.lit(1)).alias("pairs"))
     order = Window.orderBy(F.desc("pairs"), F.asc("artefact_type"))
     return counts.withColumn("label_index", (F.row_number().over(order) - 1).cast("double"))
+
+
+def cleaning_calendar(schedule: DataFrame) -> DataFrame:
+    """Per month and kind of cleaning ('regular', 'conservation'): records due and due rows.
+
+    A planning view for conservators over a schedule of
+    (accession_no_csv, ..., next_reg_cleaning_on, next_conservation_cleaning_on);
+    null dates are not due.
+    """
+    due = schedule.select(
+        KEY,
+        F.inline(
+            F.array(
+                F.struct(F.lit("regular").alias("kind"), F.col("next_reg_cleaning_on").alias("due_on")),
+                F.struct(F.lit("conservation").alias("kind"), F.col("next_conservation_cleaning_on").alias("due_on")),
+            )
+        ),
+    ).where(F.col("due_on").isNotNull())
+    return due.groupBy(F.trunc("due_on", "month").alias("month"), "kind").agg(
+        F.count_distinct(KEY).alias("records"), F.count(F.lit(1)).alias("due_rows")
+    )

@@ -53,3 +53,14 @@ SELECT artefact_type, count(*) AS pairs,
   CAST(row_number() OVER (ORDER BY count(*) DESC, artefact_type) - 1 AS DOUBLE) AS label_index
 FROM ({LABEL_PAIRS_SQL}) p GROUP BY artefact_type
 """
+CLEANING_CALENDAR_SQL = f"""
+SELECT CAST(date_trunc('month', due_on) AS DATE) AS month, kind,
+  count(DISTINCT accession_no_csv) AS records, count(*) AS due_rows
+FROM (
+  SELECT accession_no_csv, 'regular' AS kind, next_reg_cleaning_on AS due_on FROM ({CLEANING_SCHEDULE_SQL}) a
+  UNION ALL
+  SELECT accession_no_csv, 'conservation' AS kind, next_conservation_cleaning_on AS due_on FROM ({CLEANING_SCHEDULE_SQL}) b
+) d
+WHERE due_on IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -239,6 +239,11 @@ def cleaning_schedule(spark: SparkSession, base_dir: str, as_of=sched.DEFAULT_AS
     return sched.rule_schedule(_label_pairs(spark, base_dir), as_of)
 
 
+def cleaning_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records falling due per month for regular and for conservation cleaning, from the rule schedule."""
+    return sched.cleaning_calendar(cleaning_schedule(spark, base_dir))
+
+
 def lookup_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lookup rows that would mislead labelling or scheduling; the report is also written out."""
     report = sched.lookup_validation(read_lookup(spark, base_dir))
