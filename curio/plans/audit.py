@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curio.functions.text import is_valid_key, scrub
+from curio.operators.fill import forward_fill
 from curio.plans.consolidate import FILE_COL, ORDER_COL, fill_keys
 from curio.schemas import KEY
 
@@ -34,3 +35,21 @@ def redelivered_records(rows: DataFrame) -> DataFrame:
         "last_loaded_at",
         "n_titles",
     ).where(F.col("n_files") >= 2)
+
+
+def sheet_file_summary(rows: DataFrame) -> DataFrame:
+    """Per landed sheet file: rows, keyed, continuation and orphan rows, records and invalid keys.
+
+    Records and invalid keys count the distinct filled keys of the file
+    (before any 'NA' step); orphan rows come before the file's first key.
+    """
+    needed = rows.select(ORDER_COL, FILE_COL, "loaded_at", KEY)
+    filled = forward_fill(needed, KEY, ORDER_COL, [FILE_COL], out_col="_filled")
+    return filled.groupBy(FILE_COL, "loaded_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(KEY).alias("keyed_rows"),
+        F.count(F.when(F.col(KEY).isNull() & F.col("_filled").isNotNull(), F.lit(1))).alias("continuation_rows"),
+        F.count(F.when(F.col("_filled").isNull(), F.lit(1))).alias("orphan_rows"),
+        F.count_distinct("_filled").alias("records"),
+        F.count_distinct(F.when(~is_valid_key("_filled"), F.col("_filled"))).alias("invalid_records"),
+    )

@@ -145,3 +145,17 @@ SELECT fkey AS {KEY}, count(DISTINCT sheet_file) AS n_files, list_sort(list(DIST
 FROM filled WHERE fkey IS NOT NULL AND regexp_matches(fkey, '^[0-9]{{4}}-')
 GROUP BY fkey HAVING count(DISTINCT sheet_file) >= 2
 """
+SHEET_FILE_SUMMARY_SQL = f"""
+WITH filled AS (
+  SELECT sheet_file, loaded_at, {KEY},
+    last_value({KEY} IGNORE NULLS) OVER (PARTITION BY sheet_file ORDER BY row_idx
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fkey
+  FROM catalog_rows
+)
+SELECT sheet_file, loaded_at, count(*) AS rows, count({KEY}) AS keyed_rows,
+  count(*) FILTER (WHERE {KEY} IS NULL AND fkey IS NOT NULL) AS continuation_rows,
+  count(*) FILTER (WHERE fkey IS NULL) AS orphan_rows,
+  count(DISTINCT fkey) AS records,
+  count(DISTINCT fkey) FILTER (WHERE NOT regexp_matches(fkey, '^[0-9]{{4}}-')) AS invalid_records
+FROM filled GROUP BY sheet_file, loaded_at
+"""

@@ -429,3 +429,8 @@ def object_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
 def redelivered_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accession numbers delivered in two or more sheet files, with files, landing times and title count."""
     return audit.redelivered_records(_rows(spark, base_dir))
+
+
+def sheet_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed sheet file: rows, keyed, continuation and orphan rows, records and invalid keys."""
+    return audit.sheet_file_summary(_rows(spark, base_dir))
