@@ -13,7 +13,18 @@ def physical_plan(df) -> str:
 
 @pytest.mark.parametrize(
     "job",
-    [q.consolidate_catalog, q.consolidate_global_order, q.merge_records, q.forward_fill, q.flatten_content, q.document_json, q.substring_label_join],
+    [
+        q.consolidate_catalog,
+        q.consolidate_global_order,
+        q.merge_records,
+        q.forward_fill,
+        q.flatten_content,
+        q.document_json,
+        q.substring_label_join,
+        q.redelivered_records,
+        q.sheet_file_summary,
+        q.cleaning_calendar,
+    ],
     ids=lambda f: f.__name__,
 )
 def test_no_python_and_no_single_partition_over_rows(spark, small_tables, job):
