@@ -8,6 +8,7 @@ local folder taken instead.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -73,3 +74,12 @@ def ship_by_value(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, resolved against the cluster's default file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    address = str(fs.makeQualified(hpath).toUri().toString())
+    return "file://" + address.removeprefix("file:") if re.match("file:/[^/]", address) else address
