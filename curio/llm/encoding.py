@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,17 @@ from curio.llm.words import gather, split_words
 REMEMBERED_WORDS = 500_000
 
 
+class Spelling(dict):
+    """How a tokenizer's pre-tokenizer spells each character, for str.translate."""
+
+    def __init__(self, tokenizer):
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(part for part, _ in self.split(chr(code)))
+        return self[code]
+
+
 class WordEncoder:
     """Encodes texts word by word with the tokenizers library."""
 
@@ -29,18 +41,19 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.spelling = Spelling(self.tokenizer)
         self.plain = self._shortcut()
 
-    def _shortcut(self, probe: str = "Probe.,") -> bool:
-        """Whether words are lower-cased, runs of letters stand alone, and ASCII letters map to themselves."""
-        pieces = [t.id for part in ("probe", ".,") for t in self.tokenizer.model.tokenize(part)]
+    def _shortcut(self, probe: str = "Probé.,") -> bool:
+        """Whether the tokenizer lower-cases, and splits off runs of letters, as the fast way for such words assumes."""
+        pieces = [t.id for part in ("probé", ".,") for t in self.tokenizer.model.tokenize(part.translate(self.spelling))]
         return self.tokenizer.encode(probe, add_special_tokens=False).ids == pieces
 
     def _letters(self, word: str) -> bytes:
-        """The ids of a lower-case ASCII word, or of a run of full stops and commas."""
+        """The ids of a lower-case word of letters, or of a run of full stops and commas."""
         ids = self.known.get(word)
         if ids is None:
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], self.width).tobytes()
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))], self.width).tobytes()
             self._remember(word, ids)
         return ids
 
@@ -51,11 +64,12 @@ class WordEncoder:
     def _encode(self, words: list[str]) -> list[bytes]:
         found: list[bytes | None] = []
         for word in words:
-            if self.plain and word.isascii():
+            if self.plain and (word.isascii() or ("Σ" not in word and is_normalized("NFC", word))):
                 lower = word.lower()
                 stem = lower.rstrip(".,")
                 if stem.isalpha():
-                    found.append(self._letters(stem) + self._letters(lower[len(stem) :]) if len(stem) < len(word) else self._letters(stem))
+                    tail = lower[len(stem) :]
+                    found.append(self._letters(stem) + self._letters(tail) if tail else self._letters(stem))
                     continue
             found.append(self.known.get(word))
         new = [i for i, ids in enumerate(found) if ids is None]

@@ -52,17 +52,18 @@ def ngram_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bands = band_count()
-    factors = mix(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    factors = mix(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     for batch in batches:
         for part in slices(batch["text"]):
             number, grams = ngram_sets(batch["text"][part])
             with_words = np.unique(number)
             starts = np.searchsorted(number, with_words)
+            grams = (grams >> np.uint64(32)).astype(np.uint32)
             keys = np.zeros((len(with_words), bands), np.uint64)
             for band in range(bands if len(starts) else 0):
                 for row in range(BAND_ROWS):
-                    least = np.minimum.reduceat((grams * factors[band * BAND_ROWS + row]) >> np.uint64(20), starts)
-                    keys[:, band] = mix(keys[:, band] + least + np.uint64(band))
+                    least = np.minimum.reduceat(grams * factors[band * BAND_ROWS + row], starts)
+                    keys[:, band] = mix(keys[:, band] + least.astype(np.uint64) + np.uint64(band))
             size = part.stop - part.start
             ends = np.concatenate([[0], np.cumsum(np.bincount(with_words, minlength=size) * bands)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))

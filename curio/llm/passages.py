@@ -64,12 +64,16 @@ def _open_places(hashes: np.ndarray, ids: np.ndarray, at: np.ndarray, settle: Ca
     rows need no comparison: all but one per window get a key of their own.
     """
     order = np.argsort(hashes, kind="stable")
-    hashes, ids, at = hashes[order], ids[order], at[order]
-    first = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+    ordered, by_hash = hashes[order], ids[order]
+    first = np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
     group, starts = np.cumsum(first) - 1, np.flatnonzero(first)
-    least, most = (f.reduceat(ids, starts)[group] if len(ids) else ids for f in (np.minimum, np.maximum))
-    settled = settle(ids, least, most)
-    key = np.where(settled & ~first, mix(hashes + mix(ids.view(np.uint64) + at.astype(np.uint64))), hashes)
+    least, most = (f.reduceat(by_hash, starts)[group] if len(ids) else ids for f in (np.minimum, np.maximum))
+    # Rows keep the order of the texts, in which they compress best.
+    settled, alone = np.zeros((2, len(ids)), bool)
+    settled[order] = settle(by_hash, least, most)
+    alone[order] = ~first
+    own = mix(hashes + mix(ids.astype(np.int64).view(np.uint64) + at.astype(np.uint64)))
+    key = np.where(settled & alone, own, hashes)
     columns = [pa.array(key.view(np.int64)), pa.array(ids), pa.array(at.astype(np.int32)), pa.array(settled)]
     return pa.record_batch(columns, names=["hash", "doc_id", "at", "settled"])
 
