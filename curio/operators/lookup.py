@@ -68,6 +68,8 @@ def _contains_join_by_substrings(
             continue
         starts = F.when(n >= length, F.sequence(F.lit(1), n - length + 1)).otherwise(F.array().cast("array<int>"))
         pieces.append(F.transform(starts, _substring_at(length)))
+    if not pieces:  # every term is null
+        pieces.append(F.array().cast("array<string>"))
     subs = texts.select("_text", F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("_sub"))
     matches = subs.join(terms, F.col("_sub") == F.col(term_col)).drop("_sub")
     if how == "left_anti":

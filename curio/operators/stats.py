@@ -5,9 +5,8 @@ standard deviation of every position and the sample covariance of every
 pair, merged across tasks with numerically stable partial states.
 
 Spearman correlation is the Pearson correlation of ranks (ties take their
-mean rank). Ranking needs a global sort of each position; Spark ML's
-``Correlation`` does that with a range-partitioned sort, so no task ever
-holds a whole column.
+mean rank). Ranks are worked out over the distinct values, from how often
+each occurs, so equal values never meet in one task.
 
 Positions with zero variance give null off the diagonal; the diagonal is
 always 1.0.
@@ -15,19 +14,13 @@ always 1.0.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-MATRIX_SCHEMA = T.StructType(
-    [
-        T.StructField("col_a", T.IntegerType(), False),
-        T.StructField("col_b", T.IntegerType(), False),
-        T.StructField("corr", T.DoubleType(), True),
-    ]
-)
+from curio.session import materialize
+
+#: Most values of a position that are common enough to be sent to every task.
+FREQUENT_VALUES = 1000
 
 
 def complete_vectors(df: DataFrame, col: str, size: int) -> DataFrame:
@@ -58,14 +51,32 @@ def pearson_matrix(df: DataFrame, col: str, size: int) -> DataFrame:
     return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.corr")
 
 
+def mean_ranks(df: DataFrame, col: str, size: int) -> DataFrame:
+    """(position, value, n, rank): how often each value of each position occurs, and the mean rank of its rows."""
+    counts = df.select(F.posexplode(col).alias("position", "value")).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    sliced = materialize(counts.repartitionByRange("position", "value").withColumn("slice", F.spark_partition_id()))
+    # One row per slice and position carries the count of all smaller values.
+    totals = sliced.groupBy("position", "slice").agg(F.sum("n").alias("total"))
+    earlier = Window.partitionBy("position").orderBy("slice")
+    totals = totals.select("position", "slice", (F.sum("total").over(earlier) - F.col("total")).alias("before"))
+    within = F.sum("n").over(Window.partitionBy("position", "slice").orderBy("value"))
+    ranked = sliced.withColumn("upto", within).join(totals, ["position", "slice"])
+    return ranked.select("position", "value", "n", (F.col("before") + F.col("upto") - F.col("n") + (F.col("n") + 1) / 2).alias("rank"))
+
+
 def spearman_matrix(df: DataFrame, col: str, size: int) -> DataFrame:
     """Spearman rank correlation of every ordered pair of positions, as (col_a, col_b, corr) rows."""
-    spark: SparkSession = df.sparkSession
-    vectors = df.select(array_to_vector(F.col(col)).alias("v"))
-    matrix = Correlation.corr(vectors, "v", "spearman").head()[0].toArray()
-    rows = []
-    for a in range(size):
-        for b in range(size):
-            value = 1.0 if a == b else float(matrix[a][b])
-            rows.append((a, b, None if value != value else value))
-    return spark.createDataFrame(rows, MATRIX_SCHEMA)
+    ranks = materialize(mean_ranks(df, col, size))
+    frequent = df.count() / FREQUENT_VALUES
+    out = df.select(*(F.col(col)[i].alias(f"v{i}") for i in range(size)))
+    for i in range(size):
+        own = ranks.where(F.col("position") == i)
+        # At most FREQUENT_VALUES values can each hold so large a share of the rows.
+        often = own.where(F.col("n") > frequent).select(F.col("value").alias("often"), F.col("rank").alias("often_rank"))
+        rest = own.where(F.col("n") <= frequent).select(F.col("value").alias("seldom"), F.col("rank").alias("seldom_rank"), F.lit(0).alias("place"))
+        out = out.join(F.broadcast(often), F.col(f"v{i}") == F.col("often"), "left")
+        # Rows that have their rank are spread over the tasks of the second join.
+        spread = F.when(F.col("often_rank").isNull(), 0).otherwise(1 + F.pmod(F.monotonically_increasing_id(), F.lit(FREQUENT_VALUES))).cast("int")
+        out = out.withColumn("spread", spread).join(rest, (F.col(f"v{i}") == F.col("seldom")) & (F.col("spread") == F.col("place")), "left")
+        out = out.withColumn(f"r{i}", F.coalesce("often_rank", "seldom_rank")).drop("often", "often_rank", "seldom", "seldom_rank", "place", "spread")
+    return pearson_matrix(out.select(F.array(*(f"r{i}" for i in range(size))).alias("ranks")), "ranks", size)

@@ -43,7 +43,7 @@ def fit(
     classifiable: DataFrame,
     pairs: DataFrame,
     seed: int = clf.SPLIT_SEED,
-    num_partitions: int | None = None,
+    num_partitions: int = clf.EMBEDDING_PARTITIONS,
 ) -> FittedClassifier:
     """Fit on the training side of the rule-labelled pairs, one example per pair."""
     split = split_pairs(pairs, seed)

@@ -9,15 +9,15 @@ runs within a file.
 
 Layout under the table folder, all written with Spark and never modified:
 
-* ``increments/<id>-<n>``: the merged value sets of one increment;
-* ``_commits/<id>``: the commit entry naming that increment's folder;
-* ``snapshots/<n>`` and ``_snapshots/<n>``: compacted state and the
+* ``increments/<id>``: the merged value sets of one increment;
+* ``_commits/<id>``: the sheet files (name and landing time) it holds;
+* ``snapshots/<id>`` and ``_snapshots/<id>``: compacted state and the
   increments it covers.
 
-An increment counts only once its commit entry exists; a run stopped
-before that leaves an unreferenced folder and the increment is applied
-again on resume. The table's state is the latest snapshot merged with the
-increments committed after it.
+Every write takes a fresh id, and counts only once its entry is complete. A
+run stopped before that leaves folders that nothing refers to; its files are
+not recorded, so the next run applies them. Files are recognised by name and
+landing time, whatever increment or stream brings them.
 """
 
 from __future__ import annotations
@@ -30,11 +30,10 @@ from pyspark.sql import functions as F
 from curio.operators.merge import merge_value_sets, render_value_sets
 from curio.plans import consolidate as cons
 from curio.schemas import KEY, SHEET_COLUMNS, VALUE_COLUMNS
-from curio.session import list_dir, path_exists
+from curio.session import list_dir, materialize, path_exists
 
-
-COMMIT_SCHEMA = "increment string, folder string"
-SNAPSHOT_SCHEMA = "folder string, increments array<string>"
+COMMIT_SCHEMA = "sheet_file string, loaded_at timestamp_ntz"
+SNAPSHOT_SCHEMA = "increment string"
 
 
 class RecordsTable:
@@ -46,42 +45,41 @@ class RecordsTable:
 
     # -- commit log -----------------------------------------------------------
 
-    def _entries(self, kind: str, schema: str) -> DataFrame | None:
+    def _complete(self, kind: str) -> list[str]:
+        """Ids of the entries whose write finished, oldest first."""
         names = list_dir(self.spark, f"{self.root}/{kind}")
-        if not names:
-            return None
-        return self.spark.read.schema(schema).json([f"{self.root}/{kind}/{n}" for n in names])
+        return [n for n in names if path_exists(self.spark, f"{self.root}/{kind}/{n}/_SUCCESS")]
 
-    def applied(self) -> set[str]:
-        """Ids of the committed increments (one small entry per increment)."""
-        entries = self._entries("_commits", COMMIT_SCHEMA)
-        return set() if entries is None else {r["increment"] for r in entries.select("increment").collect()}
+    def applied_files(self) -> DataFrame:
+        """(sheet_file, loaded_at) of every file that the table holds."""
+        entries = [f"{self.root}/_commits/{n}" for n in self._complete("_commits")]
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(*entries) if entries else self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def is_applied(self, increment: str) -> bool:
-        """Whether ``increment`` has a commit entry."""
-        return path_exists(self.spark, f"{self.root}/_commits/{increment}/_SUCCESS")
+    def _new_id(self, kind: str) -> str:
+        return f"{len(list_dir(self.spark, f'{self.root}/{kind}')):08d}-{uuid.uuid4().hex[:12]}"
 
     # -- writes ---------------------------------------------------------------
 
-    def apply(self, increment: str, rows: DataFrame) -> bool:
-        """Merge sheet rows (whole files) into the table; False if ``increment`` was applied before."""
-        if self.is_applied(increment):
+    def apply(self, rows: DataFrame) -> bool:
+        """Merge those sheet rows (whole files) whose file the table lacks; False if it has them all."""
+        files = rows.select("sheet_file", F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at")).distinct()
+        new = materialize(files.join(self.applied_files(), ["sheet_file", "loaded_at"], "left_anti"))
+        if new.isEmpty():
             return False
-        sets = cons.merge_records(rows, as_sets=True)
-        folder = f"{self.root}/increments/{increment}-{uuid.uuid4().hex[:8]}"
-        sets.write.parquet(folder)
-        entry = self.spark.createDataFrame([(increment, folder)], COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{increment}")
+        name = self._new_id("_commits")
+        wanted = new.select("sheet_file", F.col("loaded_at").cast(rows.schema["loaded_at"].dataType).alias("loaded_at"))
+        chosen = rows.join(wanted, ["sheet_file", "loaded_at"], "left_semi")
+        cons.merge_records(chosen, as_sets=True).write.parquet(f"{self.root}/increments/{name}")
+        new.coalesce(1).write.parquet(f"{self.root}/_commits/{name}")
         return True
 
     def compact(self) -> str:
         """Write the current state as a snapshot covering every committed increment."""
-        covered = sorted(self.applied())
-        name = f"{len(list_dir(self.spark, f'{self.root}/_snapshots')):08d}-{uuid.uuid4().hex[:8]}"
+        covered = [(n,) for n in self._complete("_commits")]
+        name = self._new_id("_snapshots")
         folder = f"{self.root}/snapshots/{name}"
         self.state().write.parquet(folder)
-        entry = self.spark.createDataFrame([(folder, covered)], SNAPSHOT_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_snapshots/{name}")
+        self.spark.createDataFrame(covered, SNAPSHOT_SCHEMA).coalesce(1).write.parquet(f"{self.root}/_snapshots/{name}")
         return folder
 
     # -- reads ----------------------------------------------------------------
@@ -90,16 +88,12 @@ class RecordsTable:
         """Per key, the merged value sets of every committed increment."""
         folders: list[str] = []
         covered: set[str] = set()
-        snaps = list_dir(self.spark, f"{self.root}/_snapshots")
-        if snaps:
-            latest = self.spark.read.schema(SNAPSHOT_SCHEMA).json(f"{self.root}/_snapshots/{snaps[-1]}").first()
-            folders.append(latest["folder"])
-            covered = set(latest["increments"])
-        commits = self._entries("_commits", COMMIT_SCHEMA)
-        if commits is not None:
-            for r in commits.select("increment", "folder").collect():
-                if r["increment"] not in covered:
-                    folders.append(r["folder"])
+        snapshots = self._complete("_snapshots")
+        if snapshots:
+            folders.append(f"{self.root}/snapshots/{snapshots[-1]}")
+            entry = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.root}/_snapshots/{snapshots[-1]}")
+            covered = {r["increment"] for r in entry.collect()}
+        folders += [f"{self.root}/increments/{n}" for n in self._complete("_commits") if n not in covered]
         if not folders:
             schema = ", ".join([f"{KEY} string"] + [f"{c} array<string>" for c in VALUE_COLUMNS])
             return self.spark.createDataFrame([], schema)
@@ -130,5 +124,5 @@ def consolidate_incrementally(rows: DataFrame, table: RecordsTable, n_increments
     plan = file_increments(rows, n_increments)
     for i in range(n_increments):
         chosen = plan.where(F.col("increment") == i).select("sheet_file")
-        table.apply(f"increment-{i:05d}", rows.join(chosen, on="sheet_file", how="left_semi"))
+        table.apply(rows.join(chosen, on="sheet_file", how="left_semi"))
     return table.records()

@@ -1,10 +1,9 @@
 """Keep the consolidated-records table current from a stream of landed sheet rows.
 
 Landed files are read as a file stream; every micro-batch is applied to the
-records table as one increment named by its batch id. The stream's
-checkpoint records which files each batch held, and the table's commit log
-records which batches were applied, so a restart from the checkpoint
-neither loses a file nor counts one twice. Each landed file must hold whole
+records table as one increment. The table records which sheet files it
+holds, so a batch that runs again changes nothing, and a stream that starts
+from a fresh checkpoint brings only the files that are missing. Each landed file must hold whole
 sheet files so that the fill within a sheet file never spans two batches.
 """
 
@@ -30,7 +29,7 @@ def start_records_upsert(
     table = RecordsTable(spark, table_root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.apply(f"batch-{batch_id:012d}", batch)
+        table.apply(batch)
 
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
     writer = rows.writeStream.queryName("records_upsert").foreachBatch(upsert).option("checkpointLocation", checkpoint)

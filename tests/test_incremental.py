@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import functions as F
 
 from curio.plans.consolidate import consolidate
@@ -22,21 +20,30 @@ def test_increments_in_any_order_equal_consolidation(spark, odd_tables):
     files = [r.sheet_file for r in rows.select("sheet_file").distinct().orderBy(F.desc("sheet_file")).collect()]
     backwards = RecordsTable(spark, new_work_dir(spark, "records-test"))
     for f in files:
-        backwards.apply(f"file-{f}", rows.where(F.col("sheet_file") == f))
+        backwards.apply(rows.where(F.col("sheet_file") == f))
     assert rows_of(backwards.records()) == expected
 
 
-def test_reapply_and_resume(spark, small_tables):
+def test_later_files_join_the_table(spark, small_tables):
+    rows = read_catalog_rows(spark, small_tables)
+    files = sorted(r.sheet_file for r in rows.select("sheet_file").distinct().collect())
+    table = RecordsTable(spark, new_work_dir(spark, "records-test"))
+    consolidate_incrementally(rows.where(F.col("sheet_file") == files[0]), table)
+    assert rows_of(consolidate_incrementally(rows, table)) == rows_of(consolidate(rows))
+    assert not table.apply(rows)
+    assert table.applied_files().count() == len(files)
+
+
+def test_resume_after_stops(spark, small_tables):
     rows = read_catalog_rows(spark, small_tables)
     files = sorted(r.sheet_file for r in rows.select("sheet_file").distinct().collect())
     table = RecordsTable(spark, new_work_dir(spark, "records-test"))
-    assert table.apply("inc-0", rows.where(F.col("sheet_file") == files[0]))
-    assert not table.apply("inc-0", rows.where(F.col("sheet_file") == files[0]))
-    # A stop after writing an increment's data but before its commit entry.
+    assert table.apply(rows.where(F.col("sheet_file") == files[0]))
+    # Stops after an increment's data, and while its commit entry is written.
     rest = rows.where(F.col("sheet_file") != files[0])
-    rest.limit(3).write.parquet(f"{table.root}/increments/inc-1-{uuid.uuid4().hex[:8]}")
-    assert not table.is_applied("inc-1")
-    assert table.apply("inc-1", rest)
+    rest.limit(3).write.parquet(f"{table.root}/increments/00000001-stopped")
+    rest.limit(3).write.parquet(f"{table.root}/_commits/00000001-stopped/_temporary/0")
+    assert table.apply(rest)
     table.compact()
     assert rows_of(table.records()) == rows_of(consolidate(rows))
     assert rows_of(RecordsTable(spark, table.root).records()) == rows_of(consolidate(rows))

@@ -44,3 +44,6 @@ def test_records_upsert_stream_restart(spark, small_tables):
     start_records_upsert(spark, landing, rows.schema, table_root, ckpt, available_now=True).awaitTermination()
     start_records_upsert(spark, landing, rows.schema, table_root, ckpt, available_now=True).awaitTermination()
     assert rows_of(RecordsTable(spark, table_root).records()) == rows_of(consolidate(rows))
+    # A fresh checkpoint on the same table repeats nothing and loses nothing.
+    start_records_upsert(spark, landing, rows.schema, table_root, new_work_dir(spark, "upsert-ckpt"), available_now=True).awaitTermination()
+    assert rows_of(RecordsTable(spark, table_root).records()) == rows_of(consolidate(rows))
