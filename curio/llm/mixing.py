@@ -106,9 +106,10 @@ def mixture_report(docs: DataFrame, weights: tuple[float, ...], share: float, mo
 def mix(docs: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
     """The mixture itself: each document as often as it is taken, without its quality column."""
     _, plan = plan_mixture(docs, weights, share, most)
-    chosen = _with_copies(docs.withColumn("key", sampling_key(F.coalesce("quality", F.lit(1.0)))), plan)
-    repeated = chosen.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*(c for c in docs.columns if c != "quality"))
+    key = sampling_key(F.coalesce("quality", F.lit(1.0))).alias("key")
+    chosen = _with_copies(docs.select(F.struct("*").alias("row"), "source", key), plan).where("copies > 0")
+    repeated = chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "quality"))
 
 
 def add_quality(docs: DataFrame, labels: DataFrame, good: float = 2.0, poor: float = 0.5) -> DataFrame:

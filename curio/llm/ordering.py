@@ -18,6 +18,8 @@ def add_range_bucket(df: DataFrame, key: str, buckets: int, column: str = "bucke
     shares = [k / buckets for k in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(key, shares, 10 * buckets)).first()[0] if shares else []
     splits = [-math.inf, *sorted({float(b) for b in bounds or []}), math.inf]
+    if len(splits) < 3:
+        return df.withColumn(column, F.lit(0))
     ranged = df.withColumn("_key", F.col(key).cast("double"))
     return Bucketizer(splits=splits, inputCol="_key", outputCol=column).transform(ranged).drop("_key").withColumn(column, F.col(column).cast("int"))
 

@@ -58,7 +58,7 @@ def document_token_counts(blocks: DataFrame, folder: str, end_id: int, width: in
     spread = blocks.repartition("file", "block")
     found = materialize(spread.mapInArrow(search, "file string, block long, stop long, ends array<long>"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    summary = found.select("file", "block", "stop", F.size("ends").alias("n"), F.element_at("ends", -1).alias("last"))
+    summary = found.select("file", "block", "stop", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
     carried = summary.select(
         "file",
         "block",
