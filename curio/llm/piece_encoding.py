@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,49 +48,58 @@ class Pieces(dict):
         usual = [i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         whole = math.log(sum(1 / (rank + 1) for rank in range(len(usual))))
         ranked = sorted(usual, key=model.get_score, reverse=True)
-        self.scored = {model.id_to_piece(i).replace("▁", " "): (-math.log(rank + 1) - whole, i) for rank, i in enumerate(ranked)}
+        self.scored = {model.id_to_piece(i).replace("▁", " "): (-math.log(rank + 1) - whole, (i,)) for rank, i in enumerate(ranked)}
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in every if model.is_byte(i)}
         self.byte_score = -math.log(len(usual)) - whole - BYTE_COST
         self.longest = max(map(len, self.scored))
         self.text = [b""] * len(every)
-        for piece, (_, i) in self.scored.items():
+        for piece, (_, (i,)) in self.scored.items():
             self.text[i] = piece.encode()
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
+        # Beginnings of pieces, without a score: where neither is found, no longer piece begins.
+        self.begun = {piece[:end]: None for piece in self.scored for end in range(1, len(piece))} | self.scored
         # No piece reaches from another character to a space, or over a line feed, so text can be cut there.
         cut = not any(re.search("[^ ] |\n", piece) for piece in self.scored)
-        self.unit = re.compile("\n| *[^ \n]+| +" if cut else "(?s).+")
-
-    def run(self, text: str, stop: int) -> tuple[list[float], list[tuple[int, tuple[int, ...]]]]:
-        """Best score of reaching each position of ``text`` by pieces that start before ``stop``, and the last piece there."""
-        scored, longest = self.scored, self.longest
-        best, last = [-math.inf] * (len(text) + 1), [(0, ())] * (len(text) + 1)
+        # Where no piece has a full stop or comma after a letter or digit, a word ends before it.
+        apart = cut and not any(re.search(r"[^\W_][.,]", piece) for piece in self.scored)
+        self.unit = re.compile(r" *[^\W_]++(?![^ \n.,])|\n| *[^ \n]+| +" if apart else r"\n| *[^ \n]+| +" if cut else "(?s).+")
+
+    def run(self, text: str, stop: int) -> tuple[list[float], list[int], list[tuple[int, ...]]]:
+        """Best score of reaching each position of ``text`` by pieces that start before ``stop``; the last piece's start and ids."""
+        find, longest, length = self.begun.get, self.longest, len(text)
+        best, start, last = [-math.inf] * (length + 1), [0] * (length + 1), [()] * (length + 1)
         best[0] = 0.0
         for at in range(stop):
             here = best[at]
             if here == -math.inf:
                 continue
-            for end in range(at + 1, min(at + longest, len(text)) + 1):
-                found = scored.get(text[at:end])
-                if found is not None and here + found[0] > best[end]:
-                    best[end], last[end] = here + found[0], (at, (found[1],))
-            if text[at] not in scored:
+            for end in range(at + 1, min(at + longest, length) + 1):
+                found = find(text[at:end], 0)
+                if found:
+                    score = here + found[0]
+                    if score > best[end]:
+                        best[end], start[end], last[end] = score, at, found[1]
+                elif found == 0:
+                    break
+            if best[at + 1] == -math.inf or text[at] not in self.scored:
                 spelt = text[at].encode("utf-8", "surrogatepass")
                 if here + len(spelt) * self.byte_score > best[at + 1]:
-                    best[at + 1], last[at + 1] = here + len(spelt) * self.byte_score, (at, tuple(self.bytes[b] for b in spelt))
-        return best, last
+                    best[at + 1], start[at + 1], last[at + 1] = here + len(spelt) * self.byte_score, at, tuple(self.bytes[b] for b in spelt)
+        return best, start, last
 
     @staticmethod
-    def trace(last: list[tuple[int, tuple[int, ...]]], end: int) -> bytes:
+    def trace(ways: tuple[list[float], list[int], list[tuple[int, ...]]], end: int) -> bytes:
         """The piece ids on the best way to ``end``."""
+        _, start, last = ways
         path = []
         while end:
-            end, ids = last[end]
-            path.append(ids)
-        return np.array([i for ids in reversed(path) for i in ids], np.uint16).tobytes()
+            path += last[end][::-1]
+            end = start[end]
+        return array("H", path[::-1]).tobytes()
 
     def __missing__(self, unit: str) -> bytes:
-        ids = self.trace(self.run(unit, len(unit))[1], len(unit))
+        ids = self.trace(self.run(unit, len(unit)), len(unit))
         if len(self) < REMEMBERED_UNITS:
             self[unit] = ids
         return ids
@@ -129,9 +140,9 @@ class Pieces(dict):
         """The ids of a chunk between the boundaries chosen for it."""
         first, final = self._parts(chunk, size)
         if first == size:
-            return self.trace(self.run(chunk[enter:], size - enter)[1], size - enter + leave)
-        head = self.trace(self.run(chunk[enter:first], first - enter)[1], first - enter)
-        tail = self.trace(self.run(chunk[final:], size - final)[1], size - final + leave)
+            return self.trace(self.run(chunk[enter:], size - enter), size - enter + leave)
+        head = self.trace(self.run(chunk[enter:first], first - enter), first - enter)
+        tail = self.trace(self.run(chunk[final:], size - final), size - final + leave)
         return head + self.encode(chunk[first:final]) + tail
 
 
@@ -218,9 +229,11 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     encoded = encoded.drop("decoded")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = pieces(model).text
+        spelling = pa.array(pieces(model).text, pa.binary())
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(spelling.__getitem__, ids))[1:].decode() for ids in (x.as_py() for x in batch["ids"])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+            spelt = pa.ListArray.from_arrays(batch["ids"].offsets, spelling.take(batch["ids"].values))
+            texts = pc.utf8_slice_codeunits(pc.binary_join(spelt, b"").cast(pa.string()), 1)
+            texts = pc.if_else(batch["ids"].is_valid(), texts, pa.scalar(None, pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(spell, _schema(encoded, "decoded string"))
