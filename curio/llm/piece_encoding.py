@@ -61,9 +61,9 @@ class Pieces(dict):
         self.begun = {piece[:end]: None for piece in self.scored for end in range(1, len(piece))} | self.scored
         # No piece reaches from another character to a space, or over a line feed, so text can be cut there.
         cut = not any(re.search("[^ ] |\n", piece) for piece in self.scored)
-        # Where no piece has a full stop or comma after a letter or digit, a word ends before it.
-        apart = cut and not any(re.search(r"[^\W_][.,]", piece) for piece in self.scored)
-        self.unit = re.compile(r" *[^\W_]++(?![^ \n.,])|\n| *[^ \n]+| +" if apart else r"\n| *[^ \n]+| +" if cut else "(?s).+")
+        # A word also ends before a full stop or comma, unless a piece joins its last character to one.
+        joined = re.escape("".join({found for piece in self.scored for found in re.findall("(.)[.,]", piece)}))
+        self.unit = re.compile(rf" *[^\W_{joined}]++(?![^ \n.,])|\n| *[^ \n]+| +" if cut else "(?s).+")
 
     def run(self, text: str, stop: int) -> tuple[list[float], list[int], list[tuple[int, ...]]]:
         """Best score of reaching each position of ``text`` by pieces that start before ``stop``; the last piece's start and ids."""
