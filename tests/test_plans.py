@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from curio import queries as q
@@ -47,7 +49,8 @@ def test_key_filter_is_pushed_below_the_merge(spark, small_tables):
 
 def test_scan_reads_only_needed_columns(spark, small_tables):
     plan = q.forward_fill(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<row_idx:bigint,accession_no_csv:string>" in plan or "row_idx" in plan
+    read = [set(re.findall(r"(\w+):", fields)) for fields in re.findall(r"ReadSchema: struct<([^>]*)>", plan)]
+    assert read and all(columns <= {"row_idx", "accession_no_csv"} for columns in read)
     assert "image" not in plan
 
 
