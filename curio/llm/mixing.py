@@ -58,7 +58,7 @@ def sampling_key(quality: Column) -> Column:
     return -F.log(uniform) / quality
 
 
-def plan_mixture(docs: DataFrame, weights: tuple[float, ...], share: float, most: float) -> tuple[DataFrame, DataFrame]:
+def plan_mixture(docs: DataFrame, weights: tuple[float, ...], share: float, most: float, size: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(sized, plan) for documents with doc_id, source, text and quality (a positive weight, null: 1).
 
     sized has one narrow row per document. plan has one row per source: its
@@ -66,7 +66,7 @@ def plan_mixture(docs: DataFrame, weights: tuple[float, ...], share: float, most
     Documents with equal keys, such as repeated rows, are taken together.
     """
     key = sampling_key(F.coalesce("quality", F.lit(1.0)))
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size"), key.alias("key")))
+    sized = materialize(docs.select("doc_id", "source", (word_count() if size is None else size).alias("size"), key.alias("key")))
     sized = sized.withColumn("range", F.floor(KEY_RANGES * (1 - F.exp(-F.col("key")))).cast("int"))
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("size"))
     sources = cyclic_weights(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
@@ -96,9 +96,12 @@ def _with_copies(df: DataFrame, plan: DataFrame) -> DataFrame:
     return df.join(by_source, F.col("source").eqNullSafe(F.col("_of"))).withColumn("copies", copies).drop("_of")
 
 
-def mixture_report(docs: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
-    """(doc_id, size, source_size, target, taken) of every document; taken counts repeats."""
-    sized, plan = plan_mixture(docs, weights, share, most)
+def mixture_report(docs: DataFrame, weights: tuple[float, ...], share: float, most: float, size: Column | None = None) -> DataFrame:
+    """(doc_id, size, source_size, target, taken) of every document; taken counts repeats.
+
+    ``size`` stands for the word count where the texts have been left behind.
+    """
+    sized, plan = plan_mixture(docs, weights, share, most, size)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return _with_copies(sized, plan).select("doc_id", "size", "source_size", F.col("target").cast("double"), taken)
 

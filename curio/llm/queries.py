@@ -62,7 +62,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mixture by source weight takes."""
-    return mixing.mixture_report(with_quality(documents(spark, folder), spark, folder), **MIX)
+    # Counted before the labels join, so that no text is shuffled.
+    counted = documents(spark, folder).select("doc_id", "source", mixing.word_count().alias("n_words"))
+    return mixing.mixture_report(with_quality(counted, spark, folder), **MIX, size=F.col("n_words"))
 
 
 def with_quality(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
