@@ -5,110 +5,80 @@ comma-separated; a field in double quotes may hold commas, line breaks and
 doubled quotes; a backslash is an ordinary character. Records end at the
 file's line ending (LF or CR LF) outside quotes.
 
-Spark's CSV reader normalises a line break inside quotes to LF unless the
-file's line separator is given, and one separator cannot serve a folder
-that mixes LF and CR LF files. So each file is read whole with Spark's
-text source (one row per file, files spread over the tasks) and its
-records are parsed in the task with Python's ``csv`` module, which keeps
-every character of a quoted cell. Fields bind by position: missing trailing
-fields are null, extra fields are dropped, and empty fields are null.
-
-``read_sheets_spark`` reads the same files with Spark's CSV reader, for
-folders whose files share one line ending.
+Spark's CSV reader keeps line breaks inside quotes as they are only when it
+is told the line ending, and a folder may mix both kinds. So the header
+lines are looked at first, and the files of each kind are read with their
+own line ending. Fields bind by position: missing trailing fields are null,
+extra fields are dropped, and empty fields are null.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curio.schemas import SHEET_COLUMNS, SHEET_SCHEMA
-from curio.session import ship_by_value
-
-RECORDS_SCHEMA = T.StructType(
-    [
-        T.StructField("sheet_file", T.StringType(), False),
-        T.StructField("record_no", T.LongType(), False),
-        T.StructField("n_fields", T.IntegerType(), False),
-        T.StructField("fields", T.ArrayType(T.StringType()), False),
-    ]
-)
-
-_BATCH_ROWS = 4096
-
-
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import csv
-    import io
-
-    csv.field_size_limit(1 << 30)
-    for batch in batches:
-        out: list[tuple] = []
-        for name, text in zip(batch["sheet_file"], batch["text"]):
-            reader = csv.reader(io.StringIO(text or "", newline=""))
-            record_no = 0
-            for i, fields in enumerate(reader):
-                if i == 0 or not fields:
-                    continue
-                record_no += 1
-                out.append((name, record_no, len(fields), fields))
-                if len(out) >= _BATCH_ROWS:
-                    yield pd.DataFrame(out, columns=RECORDS_SCHEMA.fieldNames())
-                    out = []
-        if out:
-            yield pd.DataFrame(out, columns=RECORDS_SCHEMA.fieldNames())
 
+# Holds a record as written when its field count differs from the layout.
+_MALFORMED = "_malformed"
 
-def read_sheet_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every data record of the sheet files under ``path``: file name, 1-based number, field count, fields."""
-    ship_by_value(sys.modules[__name__])
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("sheet_file"), F.col("value").alias("text")
+
+def _crlf_files(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the files under ``path`` whose header line ends in CR LF."""
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").endswith("\r").alias("crlf"),
     )
-    return files.mapInPandas(_parse_files, RECORDS_SCHEMA)
+    headers = lines.groupBy("file").agg(F.min_by("crlf", "at").alias("crlf"))
+    return [row.file for row in headers.where("crlf").collect()]
 
 
-def bind_columns(records: DataFrame, columns=SHEET_COLUMNS) -> DataFrame:
-    """Bind fields by position to the sheet columns; empty and missing fields are null."""
-    cells = [F.nullif(F.get(F.col("fields"), i), F.lit("")).alias(c) for i, c in enumerate(columns)]
-    return records.select("sheet_file", "record_no", *cells)
+def _field_count(record: Column) -> Column:
+    """Fields of a record as written: its commas outside quoted fields, and one."""
+    without_doubled = F.replace(record, F.lit('""'), F.lit(""))
+    unquoted = F.regexp_replace(without_doubled, r'(^[\r\n]*|,)"[^"]*"', "$1")
+    return (F.regexp_count(unquoted, F.lit(",")) + 1).cast("int")
+
+
+def read_sheet_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every data record under ``path``: sheet_file, 1-based record_no, n_fields as written, the 50 sheet columns."""
+    schema = T.StructType([*SHEET_SCHEMA.fields, T.StructField(_MALFORMED, T.StringType())])
+    crlf = F.col("_metadata.file_path").isin(_crlf_files(spark, path))
+
+    def read(line_sep: str, chosen: Column) -> DataFrame:
+        reader = spark.read.schema(schema).options(
+            header=True,
+            multiLine=True,
+            lineSep=line_sep,
+            quote='"',
+            escape='"',
+            columnNameOfCorruptRecord=_MALFORMED,
+            columnPruning=False,  # else a record's field count is checked against the selected columns only
+        )
+        return reader.csv(path).where(chosen).select(
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_name").alias("sheet_file"),
+            F.monotonically_increasing_id().alias("_at"),
+            "*",
+        )
+
+    records = read("\n", ~crlf).unionByName(read("\r\n", crlf))
+    n_fields = F.when(F.col(_MALFORMED).isNull(), len(SHEET_COLUMNS)).otherwise(_field_count(F.col(_MALFORMED)))
+    # Spark refuses a query that reads the malformed text alone, so the order, settled by _at, names a column too.
+    in_file = Window.partitionBy("_file").orderBy("_at", SHEET_COLUMNS[0])
+    return records.select(
+        "sheet_file", F.row_number().over(in_file).cast("long").alias("record_no"), n_fields.alias("n_fields"), *SHEET_COLUMNS
+    )
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Sheet files under ``path`` as (sheet_file, record_no, the 50 sheet columns)."""
-    return bind_columns(read_sheet_records(spark, path))
+    return read_sheet_records(spark, path).drop("n_fields")
 
 
 def bad_records(records: DataFrame, expected_fields: int = len(SHEET_COLUMNS)) -> DataFrame:
     """Records whose field count differs from the layout, with their file and position."""
     return records.where(F.col("n_fields") != expected_fields).select("sheet_file", "record_no", "n_fields")
-
-
-def read_sheets_spark(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
-    """Sheet files read by Spark's multi-line CSV reader with the fixed all-string schema.
-
-    Suitable when all files share one line ending (give ``line_sep`` for
-    CR LF files). Rows carry the file name and a scan ordinal that
-    increases through each file.
-    """
-    reader = spark.read.schema(SHEET_SCHEMA).options(
-        header=True,
-        multiLine=True,
-        quote='"',
-        escape='"',
-        mode="PERMISSIVE",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    if line_sep:
-        reader = reader.option("lineSep", line_sep)
-    return reader.csv(path).select(
-        F.col("_metadata.file_name").alias("sheet_file"),
-        F.monotonically_increasing_id().alias("scan_ordinal"),
-        *SHEET_COLUMNS,
-    )

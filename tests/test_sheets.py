@@ -63,16 +63,24 @@ def test_consolidate_uploaded(spark, tmp_path):
     assert recs["2014-00001"].title_text.endswith(" continued")
 
 
-def test_spark_csv_reader_agrees_on_lf_files(spark, tmp_path):
-    from curio.sources.sheets import read_sheets_spark
-
-    # Made-up LF-only sheet file with quoted commas, doubled quotes and a line break.
-    body = "\n".join([header(), record("2015-00001", '"a, b"', '"say ""hi"""', '"two\nlines"'), record("", "", "", "more")]) + "\n"
+def test_carriage_returns_and_quotes_inside_records(spark, tmp_path):
+    # Made-up LF file with a bare CR outside quotes, quotes inside an unquoted cell, and a long record with quoted commas.
+    body = "\n".join(
+        [
+            header(),
+            record("2015-00001", '"a, b"', '"say ""hi"""', '"two\nlines"'),
+            record("2015-00002", "one\rcell", '5" disc', "x"),
+            record("2015-00003", '"""a, b"""', '"c,\n,d"', '""') + ',"e,f"',
+        ]
+    )
     with open(tmp_path / "lf.csv", "w", newline="") as fh:
-        fh.write(body)
-    exact = [tuple(r)[2:] for r in read_sheets(spark, str(tmp_path)).orderBy("record_no").collect()]
-    spark_rows = [tuple(r)[2:] for r in read_sheets_spark(spark, str(tmp_path)).orderBy("scan_ordinal").collect()]
-    assert exact == spark_rows
+        fh.write(body + "\n")
+    rows = [tuple(r)[1:7] for r in read_sheet_records(spark, str(tmp_path)).orderBy("record_no").collect()]
+    assert rows == [
+        (1, 50, "2015-00001", "a, b", 'say "hi"', "two\nlines"),
+        (2, 50, "2015-00002", "one\rcell", '5" disc', "x"),
+        (3, 51, "2015-00003", '"a, b"', "c,\n,d", None),
+    ]
 
 
 def test_empty_header_only_and_unterminated_files(spark, tmp_path):
