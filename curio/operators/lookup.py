@@ -2,14 +2,14 @@
 
 A record matches a lookup row when the row's term occurs inside the
 record's text, character by character: no trimming, no word boundaries,
-and a null term matches nothing. Such a join has no equality key, so Spark
-plans it as a nested loop over both sides.
+and a null term matches nothing. Such a join has no equality key, so each
+distinct text is matched once, and records get the matches of their text by
+an ordinary join.
 
 While the term side is small, it is broadcast after a bounded count proves
-its size, and each text is tested against every term. Beyond that limit the
-join becomes an exact equi-join: every distinct text is cut into its
-substrings of the lengths the terms have, and the substrings are joined to
-the terms by value. Both ways give the same rows.
+its size, and each distinct text is tested against every term. Beyond that
+limit a text is cut into its substrings of the lengths the terms have, and
+the substrings are joined to the terms by value. Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -42,10 +42,15 @@ def contains_join(
     """
     if how not in ("inner", "left_anti"):
         raise ValueError("how must be 'inner' or 'left_anti'")
+    texts = left.select(F.col(text_col).alias("_text")).where(F.col(text_col).isNotNull()).distinct()
     if _bounded_count(right, max_broadcast_rows) <= max_broadcast_rows:
-        cond = F.col(text_col).contains(F.col(term_col))
-        return left.join(F.broadcast(right), cond, how)
-    return _contains_join_by_substrings(left, text_col, right, term_col, how)
+        matches = texts.join(F.broadcast(right), F.col("_text").contains(F.col(term_col)))
+    else:
+        matches = _matches_by_substrings(texts, right, term_col)
+    if how == "left_anti":
+        matches = matches.select("_text").distinct()
+    joined = left.join(matches, F.col(text_col) == F.col("_text"), how)
+    return joined.drop("_text")
 
 
 def _substring_at(length: int):
@@ -53,13 +58,10 @@ def _substring_at(length: int):
     return lambda start: F.substring(F.col("_text"), start, F.lit(length))
 
 
-def _contains_join_by_substrings(
-    left: DataFrame, text_col: str, right: DataFrame, term_col: str, how: str
-) -> DataFrame:
+def _matches_by_substrings(texts: DataFrame, right: DataFrame, term_col: str) -> DataFrame:
     terms = right.where(F.col(term_col).isNotNull())
     # Distinct term lengths: at most the longest term's length, so a small list.
     lengths = sorted(r[0] for r in terms.select(F.length(term_col)).distinct().collect())
-    texts = left.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
     n = F.length("_text")
     pieces = []
     for length in lengths:
@@ -71,8 +73,4 @@ def _contains_join_by_substrings(
     if not pieces:  # every term is null
         pieces.append(F.array().cast("array<string>"))
     subs = texts.select("_text", F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("_sub"))
-    matches = subs.join(terms, F.col("_sub") == F.col(term_col)).drop("_sub")
-    if how == "left_anti":
-        matched = matches.select(F.col("_text").alias(text_col)).distinct()
-        return left.join(matched, on=text_col, how="left_anti")
-    return left.join(matches, F.col(text_col) == F.col("_text")).drop("_text")
+    return subs.join(terms, F.col("_sub") == F.col(term_col)).drop("_sub")
