@@ -159,3 +159,28 @@ SELECT sheet_file, loaded_at, count(*) AS rows, count({KEY}) AS keyed_rows,
   count(DISTINCT fkey) FILTER (WHERE NOT regexp_matches(fkey, '^[0-9]{{4}}-')) AS invalid_records
 FROM filled GROUP BY sheet_file, loaded_at
 """
+
+
+def _record_history() -> str:
+    """Consolidates each record anew at every time one of its files landed, then drops unchanged states."""
+    aggs = ", ".join(
+        f"coalesce(trim(array_to_string(list_sort(list(DISTINCT {_scrub(c)}) FILTER (WHERE {c} IS NOT NULL)), ' '), ' '), '') AS {c}"
+        for c in VALUE_COLUMNS
+    )
+    values = ", ".join(f"nullif({c}, 'NA') AS {c}" for c in VALUE_COLUMNS)
+    filled = _filled("file").replace("SELECT row_idx,", "SELECT loaded_at,")
+    return f"""
+WITH filled AS ({filled}),
+times AS (SELECT DISTINCT fkey AS {KEY}, loaded_at AS valid_from FROM filled WHERE regexp_matches(fkey, '^[0-9]{{4}}-')),
+states AS (
+  SELECT {KEY}, valid_from, {aggs} FROM times JOIN filled ON fkey = {KEY} AND loaded_at <= valid_from GROUP BY {KEY}, valid_from
+),
+changes AS (
+  SELECT * FROM (SELECT *, row({", ".join(VALUE_COLUMNS)}) AS state FROM states)
+  QUALIFY lag(state) OVER (PARTITION BY {KEY} ORDER BY valid_from) IS DISTINCT FROM state
+)
+SELECT valid_from, lead(valid_from) OVER (PARTITION BY {KEY} ORDER BY valid_from) AS valid_to, {KEY}, {values} FROM changes
+"""
+
+
+RECORD_HISTORY_SQL = _record_history()

@@ -15,6 +15,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curio.functions import documents as docs
 from curio.plans import classify as classify_plan
@@ -22,7 +23,10 @@ from curio.plans import consolidate as cons
 from curio.plans import documents as documents_plan
 from curio.plans import exports
 from curio.plans import schedule as sched
+from curio.schemas import KEY
 from curio.session import materialize
+from curio.sources.lookup_csv import read_lookup_csv
+from curio.sources.sheets import read_sheets
 from curio.sources.tables import read_catalog_rows, read_lookup
 
 
@@ -44,10 +48,22 @@ def ingest(
     single_file_reports: bool = False,
 ) -> DataFrame:
     """Run the job and return (output, rows) for 'catalog_csv', 'documents' and 'schedule_csv'."""
-    spark: SparkSession = rows.sparkSession
     records = materialize(cons.consolidate(rows))
+    schedule = write_outputs(records, lookup, outputs, as_of, now, single_file_reports)
     n_records = records.count()
+    counts = [("catalog_csv", n_records), ("documents", n_records), ("schedule_csv", schedule.count())]
+    return rows.sparkSession.createDataFrame(counts, "output string, rows bigint")
+
 
+def write_outputs(
+    records: DataFrame,
+    lookup: DataFrame,
+    outputs: IngestOutputs,
+    as_of: dt.date = sched.DEFAULT_AS_OF,
+    now: dt.datetime = docs.DEFAULT_NOW,
+    single_file_reports: bool = False,
+) -> DataFrame:
+    """Write the reports and documents of checkpointed records; returns the schedule's rows."""
     exports.write_csv_report(
         exports.catalog_report(records), outputs.catalog_csv, "output.csv" if single_file_reports else None
     )
@@ -63,8 +79,30 @@ def ingest(
         outputs.schedule_csv,
         "output_artefacttype.csv" if single_file_reports else None,
     )
-    counts = [("catalog_csv", n_records), ("documents", n_records), ("schedule_csv", schedule.count())]
-    return spark.createDataFrame(counts, "output string, rows bigint")
+    return schedule
+
+
+def ingest_sheet_files(
+    spark: SparkSession,
+    sheets: str,
+    lookup: str,
+    outputs: IngestOutputs,
+    as_of: dt.date = sched.DEFAULT_AS_OF,
+    now: dt.datetime = docs.DEFAULT_NOW,
+) -> DataFrame:
+    """Run the job on a folder of sheet CSV files and a lookup CSV file.
+
+    Returns one row per record: its key, type text and title, the name of its
+    document file and its number of lines in the schedule report.
+    """
+    records = materialize(cons.consolidate_uploaded(read_sheets(spark, sheets)))
+    schedule = write_outputs(records, materialize(read_lookup_csv(spark, lookup)), outputs, as_of, now)
+    shown = {c: F.col(c) for c in ("object_work_type", "title_text")}
+    named = documents_plan.unique_file_names(records, extra=shown).withColumnRenamed("id", KEY)
+    lines = schedule.groupBy(KEY).agg(F.count("*").alias("schedule_lines"))
+    return named.join(lines, on=KEY, how="left").select(
+        KEY, *shown, "file_name", F.coalesce("schedule_lines", F.lit(0)).cast("long").alias("schedule_lines")
+    )
 
 
 def run_ingest(

@@ -94,6 +94,27 @@ def rule_schedule(pairs: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame
     ).distinct()
 
 
+def overdue_cleanings(pairs: DataFrame, log: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Rule-labelled records whose last cleaning is longer ago than their interval allows.
+
+    ``log`` has accession_no, cleaning ('regular' or 'conservation') and
+    cleaned_on. Cleanings after ``as_of`` do not count yet; a record without a
+    dated cleaning of a kind is not listed for it.
+    """
+    today = F.lit(as_of).cast("date")
+    by_kind = F.array(
+        F.struct(F.lit("regular").alias("cleaning"), parse_day_count("regular_cleaning").alias("interval_days")),
+        F.struct(F.lit("conservation").alias("cleaning"), F.col("conservation_cleaning").alias("interval_days")),
+    )
+    allowed = pairs.select(KEY, TYPE_COL, "artefact_type", F.inline(by_kind)).where("interval_days is not null").distinct()
+    last = log.where(F.col("cleaned_on") <= today).groupBy(F.col("accession_no").alias(KEY), "cleaning")
+    dated = allowed.join(last.agg(F.max("cleaned_on").alias("last_cleaned_on")), on=[KEY, "cleaning"])
+    late = F.date_diff(today, "last_cleaned_on").cast("long") - F.col("interval_days")
+    return dated.select(
+        KEY, TYPE_COL, "artefact_type", "cleaning", "interval_days", "last_cleaned_on", late.alias("days_overdue")
+    ).where("days_overdue > 0")
+
+
 def predicted_schedule(
     predictions: DataFrame, lookup: DataFrame, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -64,3 +64,18 @@ FROM (
 WHERE due_on IS NOT NULL
 GROUP BY 1, 2
 """
+OVERDUE_CLEANINGS_SQL = f"""
+SELECT DISTINCT i.accession_no_csv, i.object_work_type, i.artefact_type, i.cleaning, i.interval_days, c.last_cleaned_on,
+  date_diff('day', c.last_cleaned_on, DATE '2020-11-27') - i.interval_days AS days_overdue
+FROM (
+  SELECT accession_no_csv, object_work_type, artefact_type, 'regular' AS cleaning, {_DAYS.format(c="regular_cleaning")} AS interval_days
+  FROM ({LABEL_PAIRS_SQL}) a
+  UNION ALL
+  SELECT accession_no_csv, object_work_type, artefact_type, 'conservation' AS cleaning, conservation_cleaning AS interval_days
+  FROM ({LABEL_PAIRS_SQL}) b
+) i JOIN (
+  SELECT accession_no, cleaning, max(cleaned_on) AS last_cleaned_on FROM cleaning_log
+  WHERE cleaned_on <= DATE '2020-11-27' GROUP BY accession_no, cleaning
+) c ON c.accession_no = i.accession_no_csv AND c.cleaning = i.cleaning
+WHERE date_diff('day', c.last_cleaned_on, DATE '2020-11-27') > i.interval_days
+"""

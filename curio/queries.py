@@ -23,6 +23,7 @@ from curio.plans import conditions
 from curio.plans import consolidate as cons
 from curio.plans import documents as documents_plan
 from curio.plans import exports
+from curio.plans import history
 from curio.plans import incremental
 from curio.plans import ingest as ingest_plan
 from curio.plans import schedule as sched
@@ -239,6 +240,11 @@ def cleaning_schedule(spark: SparkSession, base_dir: str, as_of=sched.DEFAULT_AS
     return sched.rule_schedule(_label_pairs(spark, base_dir), as_of)
 
 
+def overdue_cleanings(spark: SparkSession, base_dir: str, as_of=sched.DEFAULT_AS_OF) -> DataFrame:
+    """Records whose last recorded cleaning is longer ago than their lookup interval allows."""
+    return sched.overdue_cleanings(_label_pairs(spark, base_dir), read_table(spark, base_dir, "cleaning_log"), as_of)
+
+
 def cleaning_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records falling due per month for regular and for conservation cleaning, from the rule schedule."""
     return sched.cleaning_calendar(cleaning_schedule(spark, base_dir))
@@ -302,13 +308,19 @@ def classifier_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify_plan.accuracy(fitted.pairs, classify_plan.predict(fitted.model, recs))
 
 
+def save_classifier(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Fit the classifier, save it to ``folder`` and return the classifiable records."""
+    recs, fitted = _fitted(spark, base_dir)
+    fitted.model.write().save(folder)
+    return recs
+
+
 def model_reload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions from the classifier after saving it to a folder and loading it back."""
     from pyspark.ml import PipelineModel
 
-    recs, fitted = _fitted(spark, base_dir)
     folder = new_work_dir(spark, "type_classifier")
-    fitted.model.write().overwrite().save(folder)
+    recs = save_classifier(spark, base_dir, folder)
     loaded = PipelineModel.load(folder)
     return classify_plan.predict(loaded, recs).select(KEY, "prediction_label")
 
@@ -351,6 +363,12 @@ def json_document_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents_plan.read_document_files(spark, folder)
 
 
+def restore_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one document file per record, then rebuild the records from those files alone."""
+    folder = documents_plan.export_documents(_records(spark, base_dir), new_work_dir(spark, "documents"))
+    return documents_plan.restore_records(spark, folder)
+
+
 def search_index_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert rows for the search index: (index, doc_id, body)."""
     return documents_plan.search_index_rows(_records(spark, base_dir))
@@ -426,6 +444,11 @@ def object_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
     return conditions.object_conditions(_records(spark, base_dir), read_table(spark, base_dir, "condition_readings"))
 
 
+def record_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record as it stood after each delivery that changed it, with the period it was valid."""
+    return history.record_history(_rows(spark, base_dir))
+
+
 def redelivered_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accession numbers delivered in two or more sheet files, with files, landing times and title count."""
     return audit.redelivered_records(_rows(spark, base_dir))

@@ -10,7 +10,7 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-TABLES = ["catalog_rows", "sheet_text", "type_lookup", "condition_readings", "text_lines"]
+TABLES = ["catalog_rows", "sheet_text", "type_lookup", "condition_readings", "text_lines", "cleaning_log"]
 
 
 @pytest.fixture(scope="session")

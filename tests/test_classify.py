@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -90,3 +92,22 @@ def test_embedding_laws(spark, small_tables):
         by_tokens.setdefault(t, set()).add(tuple(a[k]))
     assert all(len(v) == 1 for v in by_tokens.values())
     assert all(v == (0.0,) * 100 for t, vs in by_tokens.items() if not t for v in vs)
+
+
+def test_schedule_follows_each_predicted_category(spark, data_root, fitted):
+    recs, model = fitted
+    lookup = read_lookup(spark, os.path.join(data_root, "sf0.01"))
+    predictions = classify_plan.predict(model.model, recs)
+    policies = {(r.artefact_type, r.regular_cleaning, r.conservation_cleaning) for r in lookup.collect()}
+    day = sched.DEFAULT_AS_OF
+
+    def due(days):
+        return None if days is None else day + dt.timedelta(days=int(days))
+
+    expected = sorted(
+        repr((r.accession_no_csv, r.object_work_type, category, due(regular if re.fullmatch("[+-]?[0-9]+", regular or "") else None), due(conservation)))
+        for r in predictions.collect()
+        for category, regular, conservation in policies
+        if category is not None and category in r.prediction_label
+    )
+    assert sorted(repr(tuple(r)) for r in sched.predicted_schedule(predictions, lookup).collect()) == expected

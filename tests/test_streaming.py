@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from curio.operators.classify import fit_type_classifier, predict_texts
 from curio.operators.words import word_counts
 from curio.plans.consolidate import consolidate
 from curio.plans.incremental import RecordsTable
 from curio.session import new_work_dir
 from curio.sources.tables import read_catalog_rows, read_table
+from curio.streaming.recommend import read_recommendations, start_recommendations
 from curio.streaming.upsert import start_records_upsert
 from curio.streaming.word_count import read_batch_counts, start_stream_word_counts, total_counts
 from tests.conftest import rows_of
@@ -47,3 +51,29 @@ def test_records_upsert_stream_restart(spark, small_tables):
     # A fresh checkpoint on the same table repeats nothing and loses nothing.
     start_records_upsert(spark, landing, rows.schema, table_root, new_work_dir(spark, "upsert-ckpt"), available_now=True).awaitTermination()
     assert rows_of(RecordsTable(spark, table_root).records()) == rows_of(consolidate(rows))
+
+
+def test_recommendations_stream_restart(spark):
+    # Type texts made up for the test.
+    texts = spark.createDataFrame([("brass lamp",), ("wool rug",), ("oil lamp",), ("red rug",)] * 10, "object_work_type string")
+    examples = texts.withColumn("artefact_type", F.when(F.col("object_work_type").contains("lamp"), "light").otherwise("textile"))
+    model, folder = fit_type_classifier(texts, examples, ["light", "textile"]), new_work_dir(spark, "model")
+    model.write().save(folder)
+    lines = [(1, "brass lamp"), (2, ""), (3, None), (4, "wool rug"), (5, "WOOL, rug!"), (6, "unknown words"), (7, "  ")]
+    schema = "line_id long, value string"
+    landing, out, ckpt = (new_work_dir(spark, name) for name in ("lines", "recommended", "recommend-ckpt"))
+
+    def run():
+        start_recommendations(spark, landing, spark.createDataFrame([], schema).schema, folder, out, ckpt, available_now=True).awaitTermination()
+
+    spark.createDataFrame(lines[:4], schema).write.parquet(landing)
+    run()
+    spark.createDataFrame(lines[3:], schema).write.mode("append").parquet(landing)  # one line is sent again
+    run()
+    run()
+    rows = read_recommendations(spark, out).collect()
+    assert sorted((r.line_id, r.value) for r in rows) == [line for line in lines if line[1]]
+    label = {r.line_id: r.recommendation for r in rows}
+    known = {r.object_work_type: r.prediction_label for r in predict_texts(model, texts).collect()}
+    assert (label[1], label[4]) == (known["brass lamp"], known["wool rug"]) and label[4] == label[5]
+    assert set(label.values()) <= {"light", "textile"}
