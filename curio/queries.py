@@ -2,7 +2,7 @@
 
 Each function takes a ``SparkSession`` and the folder holding the landed
 Parquet tables (``catalog_rows``, ``sheet_text``, ``type_lookup``,
-``condition_readings``, ``text_lines``) and returns the job's result as a
+``condition_readings``, ``text_lines``, ``cleaning_log``) and returns the job's result as a
 lazy DataFrame. Jobs that write files put them in fresh folders under the
 session's shared ``spark.checkpoint.dir``.
 """
