@@ -23,11 +23,13 @@ MAX_LOST = 0.3
 NOISE = r"[#*$%&|<>{}\\^~=_!]"
 #: Separators between the entries of a menu or a table row; a line fails when it has at least three, and one per four words.
 SEPARATOR = r" [|>»•·] "
-#: Phrases of web page furniture that no prose line of a corpus should carry.
+#: Phrases of web page furniture. Prose may mention them, so they fail a line only if it is short or mostly made of them.
 BOILERPLATE = (
     r"(?i)\b(cookie policy|privacy policy|terms of (use|service)|all rights reserved|"
     r"(enable|requires) javascript|lorem ipsum|click here|sign (in|up)|log ?in|skip to (main )?content)\b"
 )
+#: Most words and characters of a short line; text without spaces has few words at any length.
+SHORT_WORDS, SHORT_CHARS = 10, 100
 
 
 def words_of(text: str) -> str:
@@ -51,7 +53,8 @@ def _line_fails(line: str) -> str:
     return (
         f"(10 * regexp_count({line}, r'{NOISE}') > char_length({line})"
         f" or ({separators} >= 3 and 4 * {separators} >= {words})"
-        f" or {line} rlike r'{BOILERPLATE}')"
+        f" or ({line} rlike r'{BOILERPLATE}' and (({words} <= {SHORT_WORDS} and char_length({line}) <= {SHORT_CHARS})"
+        f" or 2 * char_length(regexp_replace({line}, r'{BOILERPLATE}', '')) < char_length({line}))))"
     )
 
 

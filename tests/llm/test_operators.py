@@ -49,6 +49,14 @@ def test_quality_removes_junk_and_keeps_prose(docs, texts):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_phrases_fail_only_short_lines_and_lines_made_of_them(spark):
+    article = " ".join(f"word{i}" for i in range(300)) + " readers log in to comment " + " ".join(f"more{i}" for i in range(200))
+    unspaced = "".join(chr(0x4E00 + i) for i in range(300)) + " log in " + "".join(chr(0x5E00 + i) for i in range(300))
+    furniture = "Click here to log in\n" + "Privacy Policy, Terms of Service, Cookie Policy, All Rights Reserved, Sign In, Log In, Sign Up"
+    docs = spark.createDataFrame([(1, article), (2, f"{article}\n{furniture}"), (3, f"{article}\n{unspaced}")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in quality.keep_good(docs).collect()} == {1: article, 2: article, 3: f"{article}\n{unspaced}"}
+
+
 ASSIGNMENT = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
 
