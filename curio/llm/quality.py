@@ -1,6 +1,6 @@
 """Quality rules that clean a text line by line before they judge the document.
 
-Lines of symbol noise, navigation and web boilerplate are removed first. A
+Lines of symbol noise, navigation, menus and web boilerplate are removed first. A
 document is then rejected when it has too few words, repeats itself too much,
 or lost too large a share of its words with the removed lines. Everything is
 a column expression; a null text counts as an empty one.
@@ -31,6 +31,16 @@ BOILERPLATE = (
 #: Most words and characters of a short line; text without spaces has few words at any length.
 SHORT_WORDS, SHORT_CHARS = 10, 100
 
+#: An entry of a menu with one entry per line: one to three capitalised or caseless words without an end mark.
+#: Scripts without spaces have up to four characters, fewer than a line of verse.
+ENTRY = (
+    r"^(?![\p{IsHan}\p{IsHiragana}\p{IsKatakana}]{5})[\p{Lu}\p{Lt}\p{Lo}][\p{L}\p{M}\p{N}&/\x27’-]*+"
+    r"(\x20++[\p{L}\p{M}\p{N}&/\x27’-]++){0,2}+$"
+)
+ENTRY_CHARS = 40
+#: Fewest entries in a row that make a menu; blank lines may stand between them. Fewer are headings.
+MENU_ENTRIES = 3
+
 
 def words_of(text: str) -> str:
     """SQL for the array of a text column's words."""
@@ -58,6 +68,17 @@ def _line_fails(line: str) -> str:
     )
 
 
+def _in_menu(lines: str) -> str:
+    """SQL for an array that tells of each line whether it is in a run of menu entries.
+
+    Each line becomes one letter: e for an entry, b for a blank line, t for other text.
+    """
+    line = f"btrim(l, '{SPACES}')"
+    letters = f"array_join(transform({lines}, l -> case when {line} = '' then 'b' when char_length(l) <= {ENTRY_CHARS} and {line} rlike r'{ENTRY}' then 'e' else 't' end), '')"
+    runs = f"regexp_extract_all({letters}, '[eb]++|t++', 0)"
+    return f"flatten(transform({runs}, r -> array_repeat(char_length(replace(replace(r, 'b', ''), 't', '')) >= {MENU_ENTRIES}, char_length(r))))"
+
+
 def _repeated_words(df: DataFrame) -> DataFrame:
     """Add n_repeat_words: words inside three-word windows that occur at least twice in ``words``.
 
@@ -92,7 +113,7 @@ def judge(docs: DataFrame) -> DataFrame:
             "word_chars": F.char_length(F.array_join("words", "")).cast("long"),
             "n_symbols": F.expr("regexp_count(body, r'[#*$%&|<>]')").cast("long"),
             "full": F.expr(rf"filter(lines, l -> btrim(l, '{SPACES}') <> '')"),
-            "good": F.expr(f"filter(lines, l -> not {_line_fails('l')})"),
+            "good": F.expr(f"filter(zip_with(lines, {_in_menu('lines')}, (l, m) -> if((m and btrim(l, '{SPACES}') <> '') or {_line_fails('l')}, null, l)), l -> l is not null)"),
         }
     )
     df = df.withColumns(

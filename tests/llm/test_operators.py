@@ -57,6 +57,18 @@ def test_phrases_fail_only_short_lines_and_lines_made_of_them(spark):
     assert {r.doc_id: r.text for r in quality.keep_good(docs).collect()} == {1: article, 2: article, 3: f"{article}\n{unspaced}"}
 
 
+def test_menus_of_one_entry_a_line_go_and_headings_and_verse_stay(spark):
+    prose = " ".join(f"word{i}" for i in range(100)) + "."
+    more = " ".join(f"more{i}" for i in range(100)) + "."
+    heading = f"Part One\n\nThe Storm\n\n{prose}"
+    verse = f"{prose}\nThe sea is wide and cold\nThe night is long\nand no one\ncalls\nMy boat is small and old"
+    items = f"{prose}\n2 eggs\n1 onion\n- Salt\n- Pepper\nimport os\nimport sys\nimport re"
+    menus = f"Home\nNews\nAbout Us\n{prose}\n\nHome \r\n\nWorld News\n\nSign-Up & Help\n\n首页\n{more}"
+    docs = spark.createDataFrame(list(enumerate([heading, verse, items, menus])), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in quality.keep_good(docs).collect()}
+    assert kept == {0: heading, 1: verse, 2: items, 3: f"{prose}\n\n\n\n\n{more}"}
+
+
 ASSIGNMENT = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
 
