@@ -1,19 +1,24 @@
 """Find licence texts and notices in documents.
 
-Lines and paragraphs are normalised to lower-case words and compared with
-templates by the Dice coefficient of their sets of word bigrams. A pair of
-sets can only reach the threshold if their sizes are close, so a template is
-compared with texts of fitting sizes alone, found by an equality join on size.
+A document is one sequence of lower-case words, so comment signs, line breaks
+and text around a notice don't matter. Its passages are compared with templates
+by the Dice coefficient of their sets of word bigrams. Only places where enough
+of a template's bigrams stand close together are compared. Where templates of
+several licences match, the one with the most matched bigrams counts, less the
+unmatched ones, so a longer text decides between licences that begin alike.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from curio.llm.quality import computed_once
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
 #: Least Dice coefficient of a match.
 THRESHOLD = 0.8
@@ -40,42 +45,91 @@ TEMPLATES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
-
-def normalised(text: str) -> str:
-    """SQL for a text's lower-case words of letters and digits, joined by single spaces."""
-    return rf"btrim(regexp_replace(lower({text}), r'[^\p{{L}}\p{{N}}]+', ' '))"
-
-
-def bigrams(words: str) -> str:
-    """SQL for the set of hashed neighbours in an array of words."""
-    return f"array_distinct(transform(slice({words}, 1, greatest(0, size({words}) - 1)), (w, i) -> xxhash64(w, get({words}, i + 1))))"
+WORD = re.compile(r"[^\W_]+")
+BLANK_LINES = re.compile(r"\n\s*\n")
+
+
+class Template:
+    """A template's bigrams, and the words it shares with its licence's identifier, such as the version."""
+
+    def __init__(self, license: str, text: str, threshold: float):
+        words = WORD.findall(text.lower())
+        self.license, self.threshold = license, threshold
+        self.pairs = set(zip(words, words[1:], strict=False))
+        self.telling = set(words) & set(WORD.findall(license.lower()))
+        self.fewest = math.ceil(len(self.pairs) * threshold / (2 - threshold) - 1e-9)
+        self.longest = math.floor(len(words) * (2 - threshold) / threshold)
+
+    def matches(self, words: list[str], places: list[int]) -> Iterator[tuple[int, float, str, int, int]]:
+        """(-score, -similarity, license, first word, last word) of the best passage from each of the places of its bigrams."""
+        for k in range(len(places) - self.fewest + 1):
+            start = places[k]
+            if places[k + self.fewest - 1] - start >= self.longest:
+                continue
+            seen, shared, best = set(), 0, None
+            for i in range(start, min(len(words) - 1, start + self.longest)):
+                pair = (words[i], words[i + 1])
+                if pair in seen:
+                    continue
+                seen.add(pair)
+                if pair in self.pairs:
+                    shared += 1
+                    similarity = 2 * shared / (len(seen) + len(self.pairs))
+                    found = (len(seen) + len(self.pairs) - 3 * shared, -similarity, self.license, start, i + 1)
+                    if similarity >= self.threshold and (best is None or found < best):
+                        best = found
+            if best and self.telling <= set(words[start : best[4] + 1]):
+                yield best
+
+
+def licenses_in(text: str, templates: list[Template], known: dict[tuple[str, str], list[int]]) -> list[tuple[str, int, str, float]]:
+    """(unit, position, license, similarity) of the passages of a text that match, none overlapping another."""
+    lower = text.lower()
+    words = WORD.findall(lower)
+    places = defaultdict(list)
+    for i, pair in enumerate(zip(words, words[1:], strict=False)):
+        if pair in known:
+            for t in known[pair]:
+                places[t].append(i)
+    matches = sorted(m for t, at in places.items() if len(at) >= templates[t].fewest for m in templates[t].matches(words, at))
+    if not matches:
+        return []
+    starts = [m.start() for m in WORD.finditer(lower)]
+    line_ends, block_ends = [m.start() for m in re.finditer("\n", lower)], [m.start() for m in BLANK_LINES.finditer(lower)]
+    taken, found = bytearray(len(words)), []
+    for _, similarity, license, first, last in matches:
+        if any(taken[first : last + 1]):
+            continue
+        taken[first : last + 1] = b"\1" * (last + 1 - first)
+        line, block = bisect_left(line_ends, starts[first]), bisect_left(block_ends, starts[first])
+        if line == bisect_left(line_ends, starts[last]):
+            found.append(("line", line, license, -similarity))
+        else:
+            found.append(("paragraph" if block == bisect_left(block_ends, starts[last]) else "text", block, license, -similarity))
+    return found
 
 
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
-    """(doc_id, unit, position, license, similarity) of every line or paragraph that matches a template.
+    """(doc_id, unit, position, license, similarity) of every passage that matches a template.
 
-    ``position`` numbers a document's lines, or the blocks between its blank
-    lines, from 0. The best template counts; of equal ones the first by licence
-    name. Null texts match nothing; a document row that repeats matches again.
+    ``unit`` tells whether the passage lies in a line, in a paragraph or in
+    several paragraphs (text). ``position`` numbers the document's lines, or
+    the blocks between its blank lines, from 0; it is that of the passage's
+    start. Null texts match nothing; a document row that repeats matches again.
     """
-    spark = docs.sparkSession
-    # A fixed list of short texts: its size does not depend on the documents.
-    known = spark.createDataFrame(list(templates), "license string, template string").select("license", F.expr(f"split({normalised('template')}, ' ')").alias("words"))
-    known = known.select("license", F.expr(bigrams("words")).alias("template")).withColumn("n", F.size("template"))
-    smallest, largest = F.ceil(F.col("n") * threshold / (2 - threshold)), F.floor(F.col("n") * (2 - threshold) / threshold)
-    known = known.select("license", "template", F.explode(F.sequence(smallest.cast("int"), largest.cast("int"))).alias("size"))
-    fewest = min(len(re.findall(r"\w+", text)) for _, text in templates) * threshold / (2 - threshold) - 1
-
-    lines = r"transform(split(text, '\n'), (t, i) -> named_struct('unit', 'line', 'position', i, 't', t))"
-    blocks = r"filter(transform(split(text, r'\n\s*\n'), (t, i) -> named_struct('unit', 'paragraph', 'position', i, 't', t)), b -> btrim(b.t, '\n') like '%\n%')"
-    units = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.expr(f"inline(concat({lines}, {blocks}))"))
-    units = units.select("doc_id", "row", "unit", "position", F.expr(f"split({normalised('t')}, ' ')").alias("words"))
-    units = computed_once(units, "words").where(F.size("words") > fewest)
-    units = computed_once(units.select("doc_id", "row", "unit", "position", F.expr(bigrams("words")).alias("found")), "found")
-    units = units.withColumn("size", F.size("found"))
-
-    same = F.size(F.array_intersect("found", "template"))
-    scored = units.join(F.broadcast(known), "size").withColumn("similarity", 2 * same / (F.col("size") + F.size("template")))
-    best = F.min(F.struct(-F.col("similarity"), F.col("license")))
-    matched = scored.where(F.col("similarity") >= threshold).groupBy("doc_id", "row", "unit", "position").agg(best.alias("best"))
-    return matched.select("doc_id", "unit", "position", F.col("best.license").alias("license"), (-F.col("best.col1")).alias("similarity"))
+    key = docs.schema["doc_id"]
+    schema = StructType([key]).add("unit", StringType()).add("position", IntegerType()).add("license", StringType()).add("similarity", DoubleType())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prepared, known = [Template(license, text, threshold) for license, text in templates], defaultdict(list)
+        for t, template in enumerate(prepared):
+            for pair in template.pairs:
+                known[pair].append(t)
+        types = [pa.string(), pa.int32(), pa.string(), pa.float64()]
+        for batch in batches:
+            found = [(row, *match) for row, text in enumerate(batch.column(1)) for match in licenses_in(text.as_py() or "", prepared, known)]
+            rows, *columns = zip(*found, strict=True) if found else [()] * 5
+            ids = batch.column(0).take(pa.array(rows, pa.int32()))
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns, types)], names=schema.names)
+
+    return docs.select("doc_id", "text").mapInArrow(scan, schema)

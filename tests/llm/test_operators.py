@@ -199,6 +199,29 @@ def test_licenses(docs, texts):
     assert [(r.license, r.unit, r.position, r.similarity) for r in found] == [("MIT", "line", 0, 1.0)]
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+"""
+THIRD = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n\n"
+DISCLAIMER = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+
+
+def test_licenses_inside_comments_and_longer_lines(spark):
+    mit = next(text for license, text in license_scan.TEMPLATES if license == "MIT" and len(text) > 100)
+    mit = f"MIT License\n\nCopyright (c) 2020 A. Writer\n\n{mit}\n\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED AS IS"
+    comment = "\n".join(f"# {line}" for line in mit.replace(", ", ",\n").split("\n")) + "\nimport os"
+    header = "\n".join(f" * {line}" for line in (BSD + THIRD + DISCLAIMER).split("\n"))
+    notice = "first line\nCopyright 2020 A. Writer. Released under the MIT License. See the file LICENSE for the whole text."
+    other = "This page is about the GNU General Public License and who may redistribute it under the terms of the law."
+    docs = spark.createDataFrame(list(enumerate([comment, mit.replace("\n", " "), header, notice, other])), "doc_id long, text string")
+    found = sorted((r.doc_id, r.license, r.unit, r.position) for r in license_scan.find_licenses(docs).collect())
+    assert found == [(0, "MIT", "paragraph", 0), (1, "MIT", "line", 0), (2, "BSD-3-Clause", "paragraph", 0), (3, "MIT", "line", 1)]
+
+
 OPERATORS = {
     "quality": quality.quality_report,
     "keep_good": quality.keep_good,
