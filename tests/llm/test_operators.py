@@ -199,6 +199,7 @@ def test_licenses(docs, texts):
     assert [(r.license, r.unit, r.position, r.similarity) for r in found] == [("MIT", "line", 0, 1.0)]
 
 
+GNU = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
 BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
 
 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
@@ -210,6 +211,22 @@ THIRD = "3. Neither the name of the copyright holder nor the names of its contri
 DISCLAIMER = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
 
 
+def test_each_standard_notice_gets_its_own_name(spark):
+    notices = {
+        "AGPL-3.0-or-later": GNU.format("program", "Affero General Public License", "3"),
+        "GPL-2.0-or-later": GNU.format("program", "General Public License", "2"),
+        "GPL-3.0-or-later": GNU.format("program", "General Public License", "3"),
+        "LGPL-2.1-or-later": GNU.format("library", "Lesser General Public License", "2.1"),
+        "LGPL-3.0-or-later": GNU.format("library", "Lesser General Public License", "3"),
+        "BSD-2-Clause": BSD + DISCLAIMER,
+        "BSD-3-Clause": BSD + THIRD + DISCLAIMER,
+        "CC0-1.0": "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
+    }
+    notices |= {license: text for license, text in license_scan.TEMPLATES if license not in notices}
+    found = license_scan.find_licenses(spark.createDataFrame(list(notices.items()), "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((license, license) for license in notices)
+
+
 def test_licenses_inside_comments_and_longer_lines(spark):
     mit = next(text for license, text in license_scan.TEMPLATES if license == "MIT" and len(text) > 100)
     mit = f"MIT License\n\nCopyright (c) 2020 A. Writer\n\n{mit}\n\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED AS IS"
