@@ -1,11 +1,11 @@
 """Find credentials in texts by their form and by their entropy.
 
 Three fixed forms are always reported: assignments to a telling name, access
-key ids and long hexadecimal strings. Other long strings with a digit are
-candidates: a window slides over each, its character counts change by one
+key ids and long hexadecimal strings. Other long strings are candidates: a window slides over each, its character counts change by one
 character in and one out, and the string is reported when the window's
 Shannon entropy passes the limit of the string's character class, unless an
-allow-list pattern explains it. Everything is a column expression; offsets
+allow-list pattern explains it. Letters alone count as words unless they have
+few vowels. Everything is a column expression; offsets
 count code points and a null text is an empty one.
 """
 
@@ -20,18 +20,23 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["\x27]?\x20*[:=]\x2
 #: Runs that are long enough; shorter runs can't hide a longer match, so the length is part of the pattern.
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"(?<![0-9a-f])[0-9a-f]{24,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 MIN_SECRET = 6
 KINDS = ("assign", "access", "hex", "entropy")
 
 #: Characters in the sliding window, and the least entropy (bits a character) by character class.
 WINDOW = 20
-HEX_LIMIT, MIXED_LIMIT = 3.0, 3.8
-#: Strings that look random but are no secrets: UUIDs, ISO times, paths or words joined by signs, digits alone, documented examples.
+#: A random string of a smaller alphabet repeats more characters; about one in a hundred random keys stays below its limit.
+LIMITS = (("^[0-9a-fA-F]+$", 3.0), ("^([A-Z0-9]+|[a-z0-9]+)=*$", 3.3), ("^[A-Za-z0-9]+=*$", 3.6))
+#: Strings with signs, which are often paths and titles, need more.
+SIGNS_LIMIT = 3.8
+#: Strings that look random but are no secrets: UUIDs, ISO times, digits alone, documented examples, paths or words joined by signs.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}T|"
-    r"^([A-Za-z]+[/_=+-]+)*[A-Za-z]*[/_=+-]*[0-9]{0,4}$|^[0-9+/_=-]+$|EXAMPLE|example"
+    r"^[0-9+/_=-]+$|EXAMPLE|example|^(?![A-Za-z]+[0-9]{0,4}=*$)([A-Za-z]++[/_=+-]++)*+[A-Za-z]*+[/_=+-]*+[0-9]{0,4}$"
 )
+#: Letters with at most four digits after them. They are words if more than one character in four is a vowel.
+LETTERS, VOWELS = "^[A-Za-z]+[0-9]{0,4}=*$", "[aeiouAEIOU]"
 
 
 def _matches(pattern: str) -> str:
@@ -74,8 +79,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         }
     )
     reported = "exists(concat(assign, access, hex), b -> b.start < m.end and m.start < b.end)"
-    limit = f"if(m.value rlike '^[0-9a-fA-F]+$', {HEX_LIMIT}, {MIXED_LIMIT})"
-    df = df.withColumn("entropy", F.expr(f"filter(entropy, m -> not {reported} and not m.value rlike r'{ALLOWED}' and {_highest_entropy('m.value')} >= {limit})"))
+    words = f"(m.value rlike '{LETTERS}' and 4 * regexp_count(m.value, '{VOWELS}') > char_length(m.value))"
+    limit = f"case {' '.join(f"when m.value rlike '{form}' then {least}" for form, least in LIMITS)} else {SIGNS_LIMIT} end"
+    df = df.withColumn("entropy", F.expr(f"filter(entropy, m -> not {reported} and not m.value rlike r'{ALLOWED}' and not {words} and {_highest_entropy('m.value')} >= {limit})"))
     spans = (f"transform({kind}, m -> named_struct('start', m.start, 'rank', {rank}, 'kind', '{kind}', 'end', m.end))" for rank, kind in enumerate(KINDS))
     return computed_once(df.select("row", F.expr(f"sort_array(concat({', '.join(spans)}))").alias("spans")), "spans")
 

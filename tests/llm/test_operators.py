@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -90,6 +91,20 @@ def test_secrets(docs, texts):
     assert all((masked[i] or "") == texts[i] for i, r in report.items() if not r.spans)
 
 
+def test_share_of_random_keys_found_by_alphabet(spark):
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = {"base32": upper + "234567", "upper": upper + digits, "lower": lower + digits, "mixed": upper + lower + digits, "base64": upper + lower + digits + "+/"}
+    pick = random.Random(5)
+    # Keys made up for the test.
+    keys = [(f"{name} {n}", f"key {''.join(pick.choices(alphabet, k=n))} here") for name, alphabet in alphabets.items() for n in (20, 32) for _ in range(300)]
+    found = Counter(r.doc_id for r in secret_scan.secret_report(spark.createDataFrame(keys, "doc_id string, text string")).where("spans <> ''").collect())
+    assert all(found[kind] >= 0.9 * 300 for kind, _ in keys), found
+    # Letters without a digit, made up for the test, and words that are as long.
+    texts = [(0, "XQZRTVBNKLPWMCFGHJDS"), (1, "xKqZrTvBnWpLmCfGhJdS"), (2, "Donaudampfschifffahrtsgesellschaft getElementsByClassName"), (3, "internationalizations some-long-title-of-an-article ------------------------")]
+    report = secret_scan.secret_report(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in report if r.spans} == {0, 1}
+
+
 def ngrams(text: str) -> set:
     words = WORD.findall(text)
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
