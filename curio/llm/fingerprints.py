@@ -4,7 +4,8 @@ A text's windows of consecutive words are numbered by occurrence and hashed.
 The windows with the least hashes are selected, put back in text order, and
 each is hashed together with the next selected one. Moved or replaced parts
 change the pairs, so two fingerprints share about as many pairs as the texts
-share unmoved parts. Everything is a column expression.
+share unmoved parts. Scripts without spaces and very long words count by their
+runs of characters instead of as single words. Everything is a column expression.
 """
 
 from __future__ import annotations
@@ -17,15 +18,27 @@ from curio.llm.quality import words_of
 
 #: Words in a window, and windows selected for a fingerprint.
 WINDOW_WORDS, SELECTED = 2, 64
+#: Words that are cut into runs of characters: those in scripts without spaces, and those longer than words of any language.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]|[^\x20\x09-\x0D]{50}"
+#: Characters in such a run; one starts at every character.
+RUN = 4
 #: Low bits of a number that hold a window's position; the hash has the rest.
 POSITION_BITS = 30
 
 
+def _units(words: str) -> str:
+    """SQL for an array of words with the unspaced ones cut into overlapping runs of characters."""
+    following = "".join(f", get(c, i + {k})" for k in range(1, RUN))
+    runs = f"flatten(transform(array(split(w, '')), c -> transform(c, (x, i) -> concat_ws('', x{following}))))"
+    return f"if(exists({words}, w -> w rlike r'{UNSPACED}'), flatten(transform({words}, w -> if(w rlike r'{UNSPACED}', {runs}, array(w)))), {words})"
+
+
 def add_signature(df: DataFrame, text: str, column: str) -> DataFrame:
     """Add the fingerprint's pair hashes of a text column, in text order; a text without words has none."""
     b, low = POSITION_BITS, f"{(1 << POSITION_BITS) - 1}L"
     following = "".join(f", get(_w, i + {k})" for k in range(1, WINDOW_WORDS))
     df = df.withColumn("_w", F.expr(words_of(text)))
+    df = df.withColumn("_w", F.expr(_units("_w")))
     df = df.withColumn("_r", F.expr(f"sort_array(transform(_w, (w, i) -> shiftleft(shiftright(xxhash64(w{following}), {b}), {b}) | i))"))
     again = f"(k > 0 and coalesce(shiftright(x ^ get(_r, k - 1), {b}) = 0, false))"
     df = df.withColumn("_a", F.expr(f"filter(_r, (x, k) -> {again})"))

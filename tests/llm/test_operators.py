@@ -209,6 +209,17 @@ def test_fingerprints(docs, texts):
     assert np.mean([r.near_edited for r in long]) > 0.3 > 0.2 > np.mean([r.near_next for r in long])
 
 
+def test_fingerprints_of_unspaced_texts_follow_small_edits(spark):
+    pick = random.Random(7)
+    texts = ["".join(chr(first + pick.randrange(n)) for _ in range(600)) for first, n in ((0x4E00, 2000), (0x0E01, 46), (0x61, 26))]
+    rows = [(text, text[:300] + "x" + text[301:], text[:300] + text[:299:-1]) for text in texts]
+    df = spark.createDataFrame(rows, "text string, edited string, half string")
+    for column in df.columns:
+        df = fingerprints.add_signature(df, column, f"{column}_signature")
+    alike = df.select(*(fingerprints.likeness(df.text_signature, df[f"{c}_signature"]).alias(c) for c in ("edited", "half"))).collect()
+    assert all(r.edited > 0.8 and 0.2 < r.half < 0.8 for r in alike), alike
+
+
 def test_licenses(docs, texts):
     found = license_scan.find_licenses(docs).collect()
     assert [(r.license, r.unit, r.position, r.similarity) for r in found] == [("MIT", "line", 0, 1.0)]
