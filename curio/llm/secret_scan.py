@@ -26,7 +26,7 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 #: Characters in the sliding window, and the least entropy (bits a character) by character class.
 WINDOW = 20
-#: A random string of a smaller alphabet repeats more characters; about one in a hundred random keys stays below its limit.
+#: A random string of a smaller alphabet repeats more characters, so its limit is lower.
 LIMITS = (("^[0-9a-fA-F]+$", 3.0), ("^([A-Z0-9]+|[a-z0-9]+)=*$", 3.3), ("^[A-Za-z0-9]+=*$", 3.6))
 #: Strings with signs, which are often paths and titles, need more.
 SIGNS_LIMIT = 3.8
