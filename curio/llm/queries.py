@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curio.llm import fingerprints, license_scan, mixing, ngram_join, passages, piece_encoding, quality, secret_scan, token_files
+from curio.llm import fingerprints, license_scan, mixing, ngram_join, packing, passages, piece_encoding, quality, secret_scan, token_files
 from curio.session import full_address, new_work_dir
 
 #: Tokenizers of the token stores and of the piece encoding, in the folder that TOKENIZER_DIR names.
 STORE_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
+#: Tokenizer of packed sequences.
+SEQUENCE_TOKENIZER = "byte_bpe_50k.json"
 
 #: Weights of the sources in turn, tokens wanted as a share of all tokens, and the most passes over a source.
 MIX = {"weights": (5.0, 2.0, 1.0), "share": 1.5, "most": 2.0}
@@ -83,3 +85,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, that of an edited form, and how alike they are."""
     return fingerprints.fingerprint_report(documents(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of equal length."""
+    return packing.pack(documents(spark, folder), tokenizer_file(SEQUENCE_TOKENIZER), end_id=1)
