@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -53,12 +55,21 @@ class ByteEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        return [np.array(one.ids, self.width).tobytes() for one in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = [*map(self.known.get, words)]
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(new, self._encode([words[i] for i in new]), strict=True):
+        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return [array(self.width.char, one.ids).tobytes() for one in encoded]
+
+    def _look_up(self, words: list[str]) -> list[bytes | None]:
+        """The ids of each word; None for what can't be encoded apart, a word at other white space."""
+        found = [*map(self.known.get, words, repeat(b""))]
+        new = [i for i, ids in enumerate(found) if ids == b""]
+        alone = []
+        for i in new:
+            word = words[i]
+            if not word or word.isspace() or word[-1].isspace() or word[word[0] == " "].isspace():
+                found[i] = None
+            else:
+                alone.append(i)
+        for i, ids in zip(alone, self._encode([words[i] for i in alone]), strict=True):
             found[i] = ids
             if len(self.known) < REMEMBERED_WORDS:
                 self.known[words[i]] = ids
@@ -69,18 +80,13 @@ class ByteEncoder:
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         lists = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
         coded, ends = lists.flatten().dictionary_encode(), np.asarray(lists.offsets)
-        words, which = coded.dictionary.to_pylist(), np.asarray(coded.indices)
-        # Words at other white space, and those of texts with a null character, can't be encoded apart.
-        joined = np.array([not w.strip() or w[-1].isspace() or w[w[0] == " "].isspace() for w in words], bool)
-        whole = np.logical_or.reduceat(joined[which], ends[:-1]) if len(texts) else np.zeros(0, bool)
-        whole |= np.asarray(pc.match_substring(texts, "\0"))
+        which = np.asarray(coded.indices)
+        pieces = self._look_up(coded.dictionary.to_pylist())
+        joined = np.fromiter((ids is None for ids in pieces), bool, len(pieces))
+        # Texts with such words, or with a null character, are encoded whole.
+        whole = np.logical_or.reduceat(joined[which], ends[:-1]) | np.asarray(pc.match_substring(texts, "\0"))
         apart = np.repeat(~whole, np.diff(ends))
-        used = np.zeros(len(words), bool)
-        used[which[apart]] = True
-        pieces = [b""] * len(words)
-        chosen = np.flatnonzero(used)
-        for i, ids in zip(chosen.tolist(), self._look_up([words[i] for i in chosen]), strict=True):
-            pieces[i] = ids
+        n_words, pieces = len(pieces), [ids or b"" for ids in pieces]
         others = np.flatnonzero(whole)
         pieces += self._encode(texts.take(pa.array(others)).to_pylist())
         # Every text is a list of parts again: its words, or itself.
@@ -88,7 +94,7 @@ class ByteEncoder:
         parts = np.empty(counts.sum(), np.int64)
         starts = np.cumsum(counts) - counts
         parts[np.repeat(~whole, counts)] = which[apart]
-        parts[starts[others]] = len(words) + np.arange(len(others))
+        parts[starts[others]] = n_words + np.arange(len(others))
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // self.width.itemsize
         firsts = np.cumsum(lengths) - lengths
         ids = np.frombuffer(b"".join(pieces), self.width)[gather(firsts[parts], lengths[parts])]
