@@ -39,17 +39,12 @@ def train_labels(split: DataFrame) -> list[str]:
     return [r[0] for r in kept.select("artefact_type").collect()]
 
 
-def fit(
-    classifiable: DataFrame,
-    pairs: DataFrame,
-    seed: int = clf.SPLIT_SEED,
-    num_partitions: int = clf.EMBEDDING_PARTITIONS,
-) -> FittedClassifier:
+def fit(classifiable: DataFrame, pairs: DataFrame, seed: int = clf.SPLIT_SEED) -> FittedClassifier:
     """Fit on the training side of the rule-labelled pairs, one example per pair."""
     split = split_pairs(pairs, seed)
     labels = train_labels(split)
     examples = split.where(F.col("side") == "train").select(TYPE_COL, "artefact_type")
-    model = clf.fit_type_classifier(classifiable.select(TYPE_COL), examples, labels, num_partitions=num_partitions)
+    model = clf.fit_type_classifier(classifiable.select(TYPE_COL), examples, labels)
     return FittedClassifier(model=model, labels=labels, pairs=split)
 
 

@@ -6,11 +6,13 @@ import datetime as dt
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from curio.operators import classify as clf
+from curio.operators.word_vectors import learn_vectors
 from curio.plans import classify as classify_plan
 from curio.plans import consolidate as cons
 from curio.plans import schedule as sched
@@ -94,6 +96,27 @@ def test_embedding_laws(spark, small_tables):
     assert all(v == (0.0,) * 100 for t, vs in by_tokens.items() if not t for v in vs)
 
 
+def test_equal_seeds_give_equal_vectors_under_any_partitioning(spark, small_tables):
+    from curio import queries as q
+
+    toks = materialize(q.remove_stopwords(spark, small_tables))
+
+    def vectors(df, seed):
+        return {r.word: r.vector for r in learn_vectors(df, "tokens", 100, 5, seed).collect()}
+
+    first = vectors(toks.repartition(1), 5)
+    assert first == vectors(toks.repartition(13), 5) != vectors(toks, 6)
+    assert set(first) == {t for r in toks.collect() for t in r.tokens}
+
+
+def test_words_used_alike_get_like_vectors(spark):
+    # Type texts made up for the test.
+    texts = [(f"{adjective} {noun} {use}".split(),) for adjective in ("old", "small", "red") for noun, use in (("lamp", "light"), ("lantern", "light"), ("rug", "floor"), ("carpet", "floor"))]
+    vectors = {r.word: np.array(r.vector) for r in learn_vectors(spark.createDataFrame(texts, "tokens array<string>"), "tokens", 100, 5, 1).collect()}
+    likeness = {(a, b): vectors[a] @ vectors[b] for a in vectors for b in vectors}
+    assert likeness["lamp", "lantern"] > likeness["lamp", "rug"] and likeness["rug", "carpet"] > likeness["rug", "lantern"]
+
+
 def test_schedule_follows_each_predicted_category(spark, data_root, fitted):
     recs, model = fitted
     lookup = read_lookup(spark, os.path.join(data_root, "sf0.01"))
