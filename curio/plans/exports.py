@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curio.functions.ids import DEFAULT_NAMESPACE, key_uuid
+from curio.plans.schedule import POLICY_COLUMNS
 from curio.schemas import KEY
 from curio.session import list_dir
 from curio.sinks import generations
@@ -43,9 +44,14 @@ def catalog_report(records: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> Da
 
 
 def schedule_report(schedule: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """One row per scheduled record and category, with an id derived from the whole row."""
+    """One row per scheduled record and category, with an id derived from the whole row.
+
+    Policies whose intervals can't be read give equal dates. Where the schedule
+    still has the intervals as written, they are part of the id.
+    """
     cols = SCHEDULE_REPORT_COLUMNS[1:]
-    return schedule.select(key_uuid(*cols, namespace=namespace).alias("id"), *cols)
+    written = [c for c in POLICY_COLUMNS if c in schedule.columns and c not in cols]
+    return schedule.select(key_uuid(*cols, *written, namespace=namespace).alias("id"), *cols)
 
 
 def write_csv_report(df: DataFrame, root: str, single_file: str | None = None) -> str:

@@ -73,7 +73,7 @@ def write_outputs(
     pairs = materialize(sched.label_pairs(recs, lookup))
     fitted = classify_plan.fit(recs, pairs)
     predictions = classify_plan.predict(fitted.model, recs)
-    schedule = materialize(sched.predicted_schedule(predictions, lookup, as_of))
+    schedule = materialize(sched.predicted_schedule(predictions, lookup, as_of, with_intervals=True))
     exports.write_csv_report(
         exports.schedule_report(schedule),
         outputs.schedule_csv,

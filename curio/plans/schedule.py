@@ -116,13 +116,17 @@ def overdue_cleanings(pairs: DataFrame, log: DataFrame, as_of: dt.date = DEFAULT
 
 
 def predicted_schedule(
-    predictions: DataFrame, lookup: DataFrame, as_of: dt.date = DEFAULT_AS_OF
+    predictions: DataFrame, lookup: DataFrame, as_of: dt.date = DEFAULT_AS_OF, with_intervals: bool = False
 ) -> DataFrame:
-    """Due dates for predicted labels: one row per record and matching distinct policy."""
+    """Due dates for predicted labels: one row per record and matching distinct policy.
+
+    ``with_intervals`` adds the policy's two intervals as the lookup has them.
+    """
     labelled = predictions.select(KEY, TYPE_COL, F.col("prediction_label").alias("predicted_label"))
     with_policy = attach_policies(labelled, lookup, distinct=True, carry=(TYPE_COL,))
+    intervals = POLICY_COLUMNS[1:] if with_intervals else []
     return due_dates(with_policy, as_of).select(
-        KEY, TYPE_COL, "artefact_type", "next_reg_cleaning_on", "next_conservation_cleaning_on"
+        KEY, TYPE_COL, "artefact_type", "next_reg_cleaning_on", "next_conservation_cleaning_on", *intervals
     )
 
 
