@@ -35,20 +35,22 @@ def merge_sorted(
     value_cols: Sequence[str],
     render: bool = True,
     count_col: str | None = None,
+    group_cols: Sequence[str] = (),
 ) -> DataFrame:
     """One row per distinct ``key``: each value column's distinct cleaned values in code-point order.
 
     With ``render=False`` the columns stay arrays of distinct cleaned values
     (the mergeable form kept by incremental tables). ``count_col`` adds the
-    number of rows merged into each key.
+    number of rows merged into each key. ``group_cols`` keep a key's rows apart
+    by further columns, which the result has too.
     """
     value_cols = list(value_cols)
     counts = [F.count(F.lit(1)).alias(count_col)] if count_col else []
     sets = [F.expr(f"collect_set({scrub_sql(c)}) AS {quote_name(c)}") for c in value_cols]
-    merged = df.groupBy(key).agg(*sets, *counts)
+    merged = df.groupBy(key, *group_cols).agg(*sets, *counts)
     if not render:
         return merged
-    return render_value_sets(merged, key, value_cols, keep=[count_col] if count_col else [])
+    return render_value_sets(merged, key, value_cols, keep=[*group_cols, *([count_col] if count_col else [])])
 
 
 def merge_value_sets(df: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:

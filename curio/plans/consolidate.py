@@ -69,6 +69,7 @@ def merge_records(
     bucket_size: int = DEFAULT_BUCKET_SIZE,
     count_col: str | None = None,
     as_sets: bool = False,
+    by_file: bool = False,
 ) -> DataFrame:
     """One merged record per distinct filled key, before any 'NA' step or key filter.
 
@@ -77,6 +78,7 @@ def merge_records(
     ``trim_keys`` strips outer whitespace and control characters from the
     filled key, so keys differing only there merge. ``as_sets`` keeps each
     column as the array of distinct cleaned values, the mergeable form.
+    ``by_file`` gives one row per key and sheet file, with the file's name.
     """
     if order not in ("sorted", "first_seen"):
         raise ValueError("order must be 'sorted' or 'first_seen'")
@@ -85,12 +87,12 @@ def merge_records(
     if trim_keys:
         filled = filled.withColumn(KEY, strip_outer_control(KEY))
     if order == "sorted":
-        merged = merge_sorted(filled, KEY, VALUE_COLUMNS, count_col=count_col, render=not as_sets)
+        merged = merge_sorted(filled, KEY, VALUE_COLUMNS, count_col=count_col, render=not as_sets, group_cols=[FILE_COL] if by_file else [])
     else:
-        if count_col or as_sets:
-            raise ValueError("count_col and as_sets are only offered with order='sorted'")
+        if count_col or as_sets or by_file:
+            raise ValueError("count_col, as_sets and by_file are only offered with order='sorted'")
         merged = merge_first_seen(filled, KEY, VALUE_COLUMNS, ORDER_COL)
-    return merged.select(*SHEET_COLUMNS, *([count_col] if count_col else []))
+    return merged.select(*SHEET_COLUMNS, *([FILE_COL] if by_file else []), *([count_col] if count_col else []))
 
 
 def finalize_records(merged: DataFrame) -> DataFrame:

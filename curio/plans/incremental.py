@@ -9,15 +9,17 @@ runs within a file.
 
 Layout under the table folder, all written with Spark and never modified:
 
-* ``increments/<id>``: the merged value sets of one increment;
-* ``_commits/<id>``: the sheet files (name and landing time) it holds;
+* ``files/<id>``: the merged value sets of each sheet file of an increment;
+* ``increments/<id>``: the same sets merged over the increment's files;
+* ``_commits/<id>``: the sheet files it holds, and the increments it replaces;
 * ``snapshots/<id>`` and ``_snapshots/<id>``: compacted state and the
   increments it covers.
 
 Every write takes a fresh id, and counts only once its entry is complete. A
 run stopped before that leaves folders that nothing refers to; its files are
 not recorded, so the next run applies them. Files are recognised by name and
-landing time, whatever increment or stream brings them.
+landing time, whatever increment or stream brings them. A file is withdrawn by
+an increment without it that replaces the one which brought it.
 """
 
 from __future__ import annotations
@@ -32,8 +34,11 @@ from curio.plans import consolidate as cons
 from curio.schemas import KEY, SHEET_COLUMNS, VALUE_COLUMNS
 from curio.session import list_dir, materialize, path_exists
 
-COMMIT_SCHEMA = "sheet_file string, loaded_at timestamp_ntz"
+FILE = ["sheet_file", "loaded_at"]
+#: A file's row count and a digest of its rows' positions tell whether it arrives whole again.
+COMMIT_SCHEMA = "increment string, sheet_file string, loaded_at timestamp_ntz, n_rows long, positions long, replaces array<string>"
 SNAPSHOT_SCHEMA = "increment string"
+_SETS = ", ".join([f"{KEY} string", *(f"{c} array<string>" for c in VALUE_COLUMNS)])
 
 
 class RecordsTable:
@@ -50,10 +55,19 @@ class RecordsTable:
         names = list_dir(self.spark, f"{self.root}/{kind}")
         return [n for n in names if path_exists(self.spark, f"{self.root}/{kind}/{n}/_SUCCESS")]
 
+    def _log(self, names: list[str]) -> DataFrame:
+        entries = [f"{self.root}/_commits/{n}" for n in names]
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(*entries) if entries else self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def _current(self) -> list[str]:
+        """Ids of the increments that make up the table, oldest first."""
+        names = self._complete("_commits")
+        replaced = {r[0] for r in self._log(names).select(F.explode("replaces")).distinct().collect()}
+        return [n for n in names if n not in replaced]
+
     def applied_files(self) -> DataFrame:
         """(sheet_file, loaded_at) of every file that the table holds."""
-        entries = [f"{self.root}/_commits/{n}" for n in self._complete("_commits")]
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(*entries) if entries else self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self._log(self._current()).where("sheet_file is not null").select(*FILE)
 
     def _new_id(self, kind: str) -> str:
         return f"{len(list_dir(self.spark, f'{self.root}/{kind}')):08d}-{uuid.uuid4().hex[:12]}"
@@ -61,21 +75,63 @@ class RecordsTable:
     # -- writes ---------------------------------------------------------------
 
     def apply(self, rows: DataFrame) -> bool:
-        """Merge those sheet rows (whole files) whose file the table lacks; False if it has them all."""
-        files = rows.select("sheet_file", F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at")).distinct()
-        new = materialize(files.join(self.applied_files(), ["sheet_file", "loaded_at"], "left_anti"))
+        """Merge those sheet rows (whole files) whose file the table lacks; False if it has them all.
+
+        A file that the table has, but with other rows, did not arrive whole at
+        least once. That is an error, and nothing is applied: withdraw the file
+        and apply all of its rows together.
+        """
+        landed = F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at")
+        files = rows.groupBy("sheet_file", landed).agg(F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64(cons.ORDER_COL)).alias("positions"))
+        known = self._log(self._current()).select(*FILE, F.struct("n_rows", "positions").alias("before"))
+        files = materialize(files.join(known, FILE, "left"))
+        parts = files.where("before <> struct(n_rows, positions)").orderBy(*FILE).first()
+        if parts:
+            raise ValueError(f"{parts.sheet_file} has {parts.n_rows} rows now and had {parts.before.n_rows} when it was applied; withdraw it and apply it whole")
+        new = files.where("before is null").drop("before")
         if new.isEmpty():
             return False
         name = self._new_id("_commits")
         wanted = new.select("sheet_file", F.col("loaded_at").cast(rows.schema["loaded_at"].dataType).alias("loaded_at"))
-        chosen = rows.join(wanted, ["sheet_file", "loaded_at"], "left_semi")
-        cons.merge_records(chosen, as_sets=True).write.parquet(f"{self.root}/increments/{name}")
-        new.coalesce(1).write.parquet(f"{self.root}/_commits/{name}")
+        chosen = rows.join(wanted, FILE, "left_semi")
+        self._write(name, cons.merge_records(chosen, as_sets=True, by_file=True), new, [])
         return True
 
+    def _write(self, name: str, by_file: DataFrame, files: DataFrame, replaces: list[str]) -> None:
+        """Write an increment from its files' value sets, and then its entry."""
+        by_file.write.parquet(f"{self.root}/files/{name}")
+        sets = self.spark.read.parquet(f"{self.root}/files/{name}")
+        merge_value_sets(sets, KEY, VALUE_COLUMNS).write.parquet(f"{self.root}/increments/{name}")
+        entry = files.select(F.lit(name).alias("increment"), *FILE, "n_rows", "positions", F.array(*map(F.lit, replaces)).cast("array<string>").alias("replaces"))
+        entry.coalesce(1).write.parquet(f"{self.root}/_commits/{name}")
+
+    def withdraw(self, sheet_file: str) -> DataFrame:
+        """Take a sheet file out of the table, as if it had never landed.
+
+        Returns the records that this changed: ``change`` ('changed', or 'removed'
+        if no other file brings the record) and the 50 sheet columns as they now
+        stand. A file that the table lacks changes nothing.
+        """
+        log = self._log(self._current())
+        holding = [r[0] for r in log.where(F.col("sheet_file") == sheet_file).select("increment").distinct().collect()]
+        if not holding:
+            return self.records(self.spark.createDataFrame([], f"{KEY} string")).select(F.lit("changed").alias("change"), "*")
+        by_file = self.spark.read.parquet(*(f"{self.root}/files/{n}" for n in holding))
+        keys = materialize(by_file.where(F.col("sheet_file") == sheet_file).select(KEY).distinct())
+        before = materialize(self.records(keys))
+        # A last row without a file keeps the entry when no other file is left.
+        nothing = self.spark.createDataFrame([(None,) * 6], COMMIT_SCHEMA)
+        rest = log.where(F.col("increment").isin(holding) & (F.col("sheet_file") != sheet_file)).union(nothing)
+        self._write(self._new_id("_commits"), by_file.where(F.col("sheet_file") != sheet_file), rest, holding)
+        now = self.records(keys).select(F.col(KEY).alias("_key"), F.struct(*SHEET_COLUMNS).alias("now"))
+        compared = before.select(KEY, F.struct(*SHEET_COLUMNS).alias("old")).join(now, F.col(KEY) == F.col("_key"), "left")
+        differing = compared.where(~F.col("old").eqNullSafe(F.col("now")))
+        change = F.when(F.col("now").isNull(), "removed").otherwise("changed").alias("change")
+        return materialize(differing.select(change, KEY, *(F.col("now")[c].alias(c) for c in VALUE_COLUMNS)))
+
     def compact(self) -> str:
         """Write the current state as a snapshot covering every committed increment."""
-        covered = [(n,) for n in self._complete("_commits")]
+        covered = [(n,) for n in self._current()]
         name = self._new_id("_snapshots")
         folder = f"{self.root}/snapshots/{name}"
         self.state().write.parquet(folder)
@@ -84,24 +140,27 @@ class RecordsTable:
 
     # -- reads ----------------------------------------------------------------
 
-    def state(self) -> DataFrame:
-        """Per key, the merged value sets of every committed increment."""
-        folders: list[str] = []
-        covered: set[str] = set()
-        snapshots = self._complete("_snapshots")
-        if snapshots:
-            folders.append(f"{self.root}/snapshots/{snapshots[-1]}")
-            entry = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.root}/_snapshots/{snapshots[-1]}")
+    def _folders(self) -> list[str]:
+        """The folders whose value sets make up the table: the last snapshot that still holds, and later increments."""
+        current = self._current()
+        for name in reversed(self._complete("_snapshots")):
+            entry = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.root}/_snapshots/{name}")
             covered = {r["increment"] for r in entry.collect()}
-        folders += [f"{self.root}/increments/{n}" for n in self._complete("_commits") if n not in covered]
-        if not folders:
-            schema = ", ".join([f"{KEY} string"] + [f"{c} array<string>" for c in VALUE_COLUMNS])
-            return self.spark.createDataFrame([], schema)
-        return merge_value_sets(self.spark.read.parquet(*folders), KEY, VALUE_COLUMNS)
-
-    def records(self) -> DataFrame:
+            if covered <= set(current):
+                return [f"{self.root}/snapshots/{name}", *(f"{self.root}/increments/{n}" for n in current if n not in covered)]
+        return [f"{self.root}/increments/{n}" for n in current]
+
+    def state(self, keys: DataFrame | None = None) -> DataFrame:
+        """Per key, the merged value sets of every committed increment; ``keys`` limits them to its records."""
+        folders = self._folders()
+        sets = self.spark.read.schema(_SETS).parquet(*folders) if folders else self.spark.createDataFrame([], _SETS)
+        if keys is not None:
+            sets = sets.join(keys, KEY, "left_semi")
+        return merge_value_sets(sets, KEY, VALUE_COLUMNS)
+
+    def records(self, keys: DataFrame | None = None) -> DataFrame:
         """The consolidated records: valid keys, joined values, 'NA' as null."""
-        merged = render_value_sets(self.state(), KEY, VALUE_COLUMNS).select(*SHEET_COLUMNS)
+        merged = render_value_sets(self.state(keys), KEY, VALUE_COLUMNS).select(*SHEET_COLUMNS)
         return cons.finalize_records(merged)
 
 

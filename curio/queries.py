@@ -439,6 +439,15 @@ def incremental_consolidate(spark: SparkSession, base_dir: str, n_increments: in
     return incremental.consolidate_incrementally(_rows(spark, base_dir), table, n_increments)
 
 
+def withdraw_sheet_file(spark: SparkSession, base_dir: str, sheet_file: str | None = None) -> DataFrame:
+    """Take one sheet file, by default the last landed, back out of the records table; return the records that changed."""
+    rows = _rows(spark, base_dir)
+    table = incremental.RecordsTable(spark, new_work_dir(spark, "records_table"))
+    incremental.consolidate_incrementally(rows, table)
+    last = rows.agg(F.max(F.struct("loaded_at", "sheet_file"))["sheet_file"]).first()[0]
+    return table.withdraw(sheet_file or last)
+
+
 def object_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per catalogued object, the range and mean of the environment it was kept in."""
     return conditions.object_conditions(_records(spark, base_dir), read_table(spark, base_dir, "condition_readings"))

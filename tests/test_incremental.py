@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from curio.plans.consolidate import consolidate
@@ -47,3 +48,39 @@ def test_resume_after_stops(spark, small_tables):
     table.compact()
     assert rows_of(table.records()) == rows_of(consolidate(rows))
     assert rows_of(RecordsTable(spark, table.root).records()) == rows_of(consolidate(rows))
+
+
+def test_a_file_in_two_parts_is_an_error(spark, small_tables):
+    rows = read_catalog_rows(spark, small_tables)
+    name = rows.groupBy("sheet_file").count().orderBy(F.desc("count")).first().sheet_file
+    one = rows.where(F.col("sheet_file") == name)
+    middle = one.selectExpr("percentile_approx(row_idx, 0.5)").first()[0]
+    table = RecordsTable(spark, new_work_dir(spark, "records-test"))
+    table.apply(one.where(F.col("row_idx") <= middle))
+    for part in (one.where(F.col("row_idx") > middle), one):
+        with pytest.raises(ValueError, match="withdraw it and apply it whole"):
+            table.apply(part)
+    table.withdraw(name)
+    assert table.records().isEmpty() and table.apply(one)
+    assert rows_of(table.records()) == rows_of(consolidate(one))
+
+
+def test_withdrawing_a_file(spark, odd_tables):
+    rows = read_catalog_rows(spark, odd_tables)
+    everything = consolidate(rows)
+    table = RecordsTable(spark, new_work_dir(spark, "records-test"))
+    consolidate_incrementally(rows, table, n_increments=2)
+    table.compact()
+    name = rows.groupBy("sheet_file").count().orderBy(F.desc("count"), "sheet_file").first().sheet_file
+    changes = table.withdraw(name)
+    rest = consolidate(rows.where(F.col("sheet_file") != name))
+    assert rows_of(table.records()) == rows_of(rest)
+    # The changes turn the earlier records into the later ones.
+    untouched = everything.join(changes.select("accession_no_csv"), "accession_no_csv", "left_anti").select(everything.columns)
+    assert rows_of(untouched.union(changes.where("change = 'changed'").drop("change"))) == rows_of(rest)
+    assert changes.drop("change").intersect(everything).isEmpty() and not changes.isEmpty()
+    removed = changes.where("change = 'removed'").join(rest, "accession_no_csv", "left_semi")
+    assert removed.isEmpty()
+    assert table.withdraw(name).isEmpty() and table.withdraw("no such file").isEmpty()
+    assert table.apply(rows)
+    assert rows_of(table.records()) == rows_of(everything)
