@@ -10,12 +10,11 @@ batches of a stream gives the word counts of everything it received.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from curio.operators.words import word_counts
 from curio.session import list_dir
@@ -29,28 +28,21 @@ def _batch_root(out_root: str, stream: str, batch_id: int) -> str:
 
 
 def start_stream_word_counts(
-    spark: SparkSession,
-    source: str,
-    schema: StructType,
+    streams: Mapping[str, DataFrame],
     out_root: str,
     checkpoint_root: str,
-    streams: Sequence[str],
     text_col: str = "value",
-    stream_col: str = "stream",
     available_now: bool = False,
-    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start one streaming query per stream value over the Parquet files landing in ``source``.
+    """Start one streaming query per named stream of lines.
 
-    With ``available_now`` each query processes what has landed and stops;
-    otherwise it runs a micro-batch every 5 seconds.
+    A stream is any streaming DataFrame with a text column, whatever its source:
+    text files, a socket, a message topic or a filtered table. With
+    ``available_now`` each query processes what has landed and stops; otherwise
+    it runs a micro-batch every 5 seconds.
     """
     started = []
-    for stream in streams:
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        lines = reader.parquet(source).where(F.col(stream_col) == F.lit(stream)).select(text_col)
+    for stream, lines in streams.items():
 
         def write_batch(batch: DataFrame, batch_id: int, stream: str = stream) -> None:
             root = _batch_root(out_root, stream, batch_id)
@@ -62,7 +54,8 @@ def start_stream_word_counts(
             generations.publish(batch.sparkSession, root, gen)
 
         writer = (
-            lines.writeStream.queryName(f"word_count_{stream}")
+            lines.select(text_col)
+            .writeStream.queryName(f"word_count_{stream}")
             .foreachBatch(write_batch)
             .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{stream}")
         )

@@ -24,7 +24,9 @@ def test_word_count_stream_restart(spark, small_tables):
     out, ckpt = new_work_dir(spark, "wc-out"), new_work_dir(spark, "wc-ckpt")
 
     def run():
-        for q in start_stream_word_counts(spark, landing, lines.schema, out, ckpt, ["desk", "field"], available_now=True, max_files_per_trigger=1):
+        landed = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        streams = {name: landed.where(landed.stream == name) for name in ("desk", "field")}
+        for q in start_stream_word_counts(streams, out, ckpt, available_now=True):
             q.awaitTermination()
 
     run()
@@ -37,6 +39,21 @@ def test_word_count_stream_restart(spark, small_tables):
     assert rows_of(got) == rows_of(word_counts(lines, "value", ["stream"]).select("stream", "word", "count"))
 
 
+def test_word_counts_of_plain_text_files(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "a.txt").write_text("one two\n\ntwo  one ")
+    lines = {"notes": spark.readStream.text(str(tmp_path / "lines"))}
+
+    def run():
+        for q in start_stream_word_counts(lines, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True):
+            q.awaitTermination()
+        return {r.word: r["count"] for r in total_counts(read_batch_counts(spark, str(tmp_path / "out"))).collect()}
+
+    assert run() == {"one": 2, "two": 2, "": 2}
+    (tmp_path / "lines" / "b.txt").write_text("two\n")
+    assert run() == {"one": 2, "two": 3, "": 2}
+
+
 def test_records_upsert_stream_restart(spark, small_tables):
     rows = read_catalog_rows(spark, small_tables)
     files = sorted(r.sheet_file for r in rows.select("sheet_file").distinct().collect())
