@@ -8,18 +8,22 @@ an ordinary join.
 
 While the term side is small, it is broadcast after a bounded count proves
 its size, and each distinct text is tested against every term. Beyond that
-limit a text is cut into its substrings of the lengths the terms have, and
-the substrings are joined to the terms by value. Both ways give the same rows.
+limit each term is filed under the rarest of its three-letter pieces. Texts
+are joined to terms on the pieces they hold, and only such pairs are tested.
+Both ways give the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Term rows up to which the term side is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 10_000
 
+# Characters of the pieces under which terms are filed beyond that.
+PIECE = 3
+
 
 def _bounded_count(df: DataFrame, limit: int) -> int:
     """Rows of ``df``, counted only up to ``limit + 1``."""
@@ -46,31 +50,35 @@ def contains_join(
     if _bounded_count(right, max_broadcast_rows) <= max_broadcast_rows:
         matches = texts.join(F.broadcast(right), F.col("_text").contains(F.col(term_col)))
     else:
-        matches = _matches_by_substrings(texts, right, term_col)
+        matches = _matches_by_pieces(texts, right, term_col)
     if how == "left_anti":
         matches = matches.select("_text").distinct()
     joined = left.join(matches, F.col(text_col) == F.col("_text"), how)
     return joined.drop("_text")
 
 
-def _substring_at(length: int):
-    """A one-argument lambda taking a start position to the substring of ``length`` there."""
-    return lambda start: F.substring(F.col("_text"), start, F.lit(length))
+def _pieces(column: str) -> Column:
+    """The distinct pieces of a text: every PIECE characters, or the whole of a shorter one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(column) - PIECE + 1))
+    return F.array_distinct(F.transform(starts, lambda at: F.substring(F.col(column), at, F.lit(PIECE))))
 
 
-def _matches_by_substrings(texts: DataFrame, right: DataFrame, term_col: str) -> DataFrame:
+def _matches_by_pieces(texts: DataFrame, right: DataFrame, term_col: str) -> DataFrame:
     terms = right.where(F.col(term_col).isNotNull())
-    # Distinct term lengths: at most the longest term's length, so a small list.
-    lengths = sorted(r[0] for r in terms.select(F.length(term_col)).distinct().collect())
-    n = F.length("_text")
-    pieces = []
-    for length in lengths:
-        if length == 0:
-            pieces.append(F.array(F.lit("")))
-            continue
-        starts = F.when(n >= length, F.sequence(F.lit(1), n - length + 1)).otherwise(F.array().cast("array<int>"))
-        pieces.append(F.transform(starts, _substring_at(length)))
-    if not pieces:  # every term is null
-        pieces.append(F.array().cast("array<string>"))
-    subs = texts.select("_text", F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("_sub"))
-    return subs.join(terms, F.col("_sub") == F.col(term_col)).drop("_sub")
+    long = F.length(term_col) >= PIECE
+    in_texts = texts.select("_text", F.explode(_pieces("_text")).alias("_piece"))
+    # A piece that no text holds is the rarest of all: its terms match nothing.
+    held = in_texts.groupBy("_piece").agg(F.count("*").alias("_texts"))
+    in_terms = terms.where(long).select(F.col(term_col).alias("_term")).distinct().select("_term", F.explode(_pieces("_term")).alias("_piece"))
+    rarest = in_terms.join(held, "_piece", "left").groupBy("_term").agg(F.min(F.struct(F.coalesce("_texts", F.lit(0)), "_piece"))["_piece"].alias("_piece"))
+    matches = in_texts.join(rarest, "_piece").where(F.col("_text").contains(F.col("_term"))).select("_text", "_term")
+
+    # Shorter terms are few at most: they are looked up among the texts' own short substrings.
+    def short(length: int) -> Column:
+        starts = F.when(F.length("_text") >= length, F.sequence(F.lit(1), F.length("_text") - length + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.substring(F.col("_text"), at, F.lit(length)))
+
+    brief = terms.where(~long).select(F.col(term_col).alias("_term")).distinct()
+    parts = F.array_distinct(F.concat(F.array(F.lit("")), *map(short, range(1, PIECE))))
+    matches = matches.unionByName(texts.select("_text", F.explode(parts).alias("_term")).join(brief, "_term"))
+    return matches.join(terms, F.col("_term") == F.col(term_col)).drop("_term")

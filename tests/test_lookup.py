@@ -1,7 +1,9 @@
-"""Substring containment joins: the broadcast path and the substring equi-join path agree."""
+"""Substring containment joins: testing every term and joining on pieces agree."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from curio.operators.lookup import contains_join
@@ -50,3 +52,12 @@ def test_empty_term_matches_every_text(spark, limit):
     right = spark.createDataFrame([("",), ("x",)], "term string")
     got = sorted(tuple(r) for r in contains_join(left, "t", right, "term", max_broadcast_rows=limit).select("k", "term").collect())
     assert got == [("a", ""), ("a", "x"), ("b", "")]
+
+
+def test_large_lookup_against_brute_force(spark):
+    pick = random.Random(3)
+    texts = [(str(i), "".join(pick.choices("abcdé ", k=pick.randint(0, 12)))) for i in range(300)]
+    terms = [("".join(pick.choices("abcdé ", k=pick.randint(1, 7))),) for _ in range(400)] + [("",), ("ab",), ("ab",)]
+    left, right = spark.createDataFrame(texts, "k string, t string"), spark.createDataFrame(terms, "term string")
+    got = sorted(tuple(r) for r in contains_join(left, "t", right, "term", max_broadcast_rows=0).select("k", "t", "term").collect())
+    assert got == brute_force(texts, terms)
