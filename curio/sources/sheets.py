@@ -19,21 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curio.schemas import SHEET_COLUMNS, SHEET_SCHEMA
+from curio.session import materialize
+
+# CR LF files up to which they are named in the query; beyond, every file is read and joined to its ending.
+NAMED_FILES = 1000
 
 # Holds a record as written when its field count differs from the layout.
 _MALFORMED = "_malformed"
 
 
-def _crlf_files(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the files under ``path`` whose header line ends in CR LF."""
+def _line_endings(spark: SparkSession, path: str) -> DataFrame:
+    """(_file, _crlf) of every file under ``path``: whether its header line ends in CR LF."""
     lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
     lines = lines.select(
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.monotonically_increasing_id().alias("at"),
         F.col("value").endswith("\r").alias("crlf"),
     )
-    headers = lines.groupBy("file").agg(F.min_by("crlf", "at").alias("crlf"))
-    return [row.file for row in headers.where("crlf").collect()]
+    return materialize(lines.groupBy("_file").agg(F.min_by("crlf", "at").alias("_crlf")))
 
 
 def _field_count(record: Column) -> Column:
@@ -46,9 +49,11 @@ def _field_count(record: Column) -> Column:
 def read_sheet_records(spark: SparkSession, path: str) -> DataFrame:
     """Every data record under ``path``: sheet_file, 1-based record_no, n_fields as written, the 50 sheet columns."""
     schema = T.StructType([*SHEET_SCHEMA.fields, T.StructField(_MALFORMED, T.StringType())])
-    crlf = F.col("_metadata.file_path").isin(_crlf_files(spark, path))
+    endings = _line_endings(spark, path)
+    # While the CR LF files are few, naming them lets Spark skip the other files unread.
+    named = [r[0] for r in endings.where("_crlf").select("_file").limit(NAMED_FILES + 1).collect()]
 
-    def read(line_sep: str, chosen: Column) -> DataFrame:
+    def read(line_sep: str, crlf: bool) -> DataFrame:
         reader = spark.read.schema(schema).options(
             header=True,
             multiLine=True,
@@ -58,14 +63,21 @@ def read_sheet_records(spark: SparkSession, path: str) -> DataFrame:
             columnNameOfCorruptRecord=_MALFORMED,
             columnPruning=False,  # else a record's field count is checked against the selected columns only
         )
-        return reader.csv(path).where(chosen).select(
+        found = reader.csv(path)
+        if len(named) <= NAMED_FILES:
+            among = F.col("_metadata.file_path").isin(named)
+            found = found.where(among if crlf else ~among)
+        found = found.select(
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_name").alias("sheet_file"),
             F.monotonically_increasing_id().alias("_at"),
             "*",
         )
+        if len(named) > NAMED_FILES:
+            found = found.join(endings.where("_crlf" if crlf else "not _crlf"), "_file", "left_semi")
+        return found
 
-    records = read("\n", ~crlf).unionByName(read("\r\n", crlf))
+    records = read("\n", False).unionByName(read("\r\n", True))
     n_fields = F.when(F.col(_MALFORMED).isNull(), len(SHEET_COLUMNS)).otherwise(_field_count(F.col(_MALFORMED)))
     # Spark refuses a query that reads the malformed text alone, so the order, settled by _at, names a column too.
     in_file = Window.partitionBy("_file").orderBy("_at", SHEET_COLUMNS[0])

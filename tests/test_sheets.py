@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from curio.plans.consolidate import consolidate_uploaded
 from curio.schemas import SHEET_COLUMNS
+from curio.sources import sheets
 from curio.sources.sheets import bad_records, read_sheet_records, read_sheets
 
 
@@ -36,7 +39,9 @@ def write_files(folder) -> None:
         fh.write(lf)
 
 
-def test_read_sheets_exact_cells(spark, tmp_path):
+@pytest.mark.parametrize("named", [1000, 0])
+def test_read_sheets_exact_cells(spark, tmp_path, monkeypatch, named):
+    monkeypatch.setattr(sheets, "NAMED_FILES", named)
     write_files(str(tmp_path))
     rows = {(r.sheet_file, r.record_no): r for r in read_sheets(spark, str(tmp_path)).collect()}
     assert sorted(rows) == [("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("b.csv", 1), ("b.csv", 2)]
