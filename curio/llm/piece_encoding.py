@@ -4,8 +4,10 @@ A piece's score is the log of its share under Zipf's law for its rank in the
 model. Characters without a piece become byte pieces. The highest total is a
 sum of maxima, an associative product in the (max, +) algebra: a long text is
 cut into chunks; each chunk gives a matrix of its best scores from every way a
-piece can reach into it to every way one can reach out; running products of
-these matrices fix the boundaries; then each chunk is traced back by itself.
+piece can reach into it to every way one can reach out. The matrices of a run of
+chunks are multiplied into one, the runs' products fix where pieces cross from
+run to run, and then every run fixes its own inner boundaries. With these, each
+chunk is traced back by itself.
 
 Spaces are part of pieces, and one is put before the text, as the model's own
 encoder does. Decoding gives back every text exactly.
@@ -15,9 +17,10 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +28,39 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curio.llm.words import slices
+from curio.llm.words import ranges, slices
+from curio.session import materialize
 
 #: Code points in a chunk, more than any piece has; longer texts are encoded by several tasks.
 CHUNK = 32_768
-#: Units of text whose pieces a Python worker remembers between batches.
-REMEMBERED_UNITS = 500_000
+#: Chunks whose matrices are multiplied in one task.
+RUN = 256
+#: Bytes that a Python worker may use to remember the pieces of text units between batches.
+REMEMBERED_BYTES = 40_000_000
+#: Piece ids decoded at a time inside a task, which bounds the task's memory.
+DECODED_IDS = 1_000_000
+#: What an entry takes in a dict besides its key and value.
+ENTRY_BYTES = 100
 #: What a byte piece costs beyond the rarest piece.
 BYTE_COST = 10.0
 
 
+@lru_cache(maxsize=2)
+def spellings(path: str) -> list[bytes]:
+    """The bytes that each piece id of a model file stands for; control pieces stand for none."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+
+    def spelling(i: int) -> bytes:
+        if model.is_byte(i):
+            return bytes([int(model.id_to_piece(i)[1:-1], 16)])
+        silent = model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+        return b"" if silent else model.id_to_piece(i).replace("▁", " ").encode()
+
+    return [*map(spelling, range(model.vocab_size()))]
+
+
 class Pieces(dict):
     """A vocabulary; as a dict, the piece ids (16-bit, as bytes) of text units already encoded."""
 
@@ -52,11 +78,7 @@ class Pieces(dict):
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in every if model.is_byte(i)}
         self.byte_score = -math.log(len(usual)) - whole - BYTE_COST
         self.longest = max(map(len, self.scored))
-        self.text = [b""] * len(every)
-        for piece, (_, (i,)) in self.scored.items():
-            self.text[i] = piece.encode()
-        for value, i in self.bytes.items():
-            self.text[i] = bytes([value])
+        self.text, self.room = spellings(path), REMEMBERED_BYTES
         # Beginnings of pieces, without a score: where neither is found, no longer piece begins.
         self.begun = {piece[:end]: None for piece in self.scored for end in range(1, len(piece))} | self.scored
         # No piece reaches from another character to a space, or over a line feed, so text can be cut there.
@@ -100,8 +122,9 @@ class Pieces(dict):
 
     def __missing__(self, unit: str) -> bytes:
         ids = self.trace(self.run(unit, len(unit)), len(unit))
-        if len(self) < REMEMBERED_UNITS:
+        if self.room > 0:
             self[unit] = ids
+            self.room -= sys.getsizeof(unit) + sys.getsizeof(ids) + ENTRY_BYTES
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -152,12 +175,17 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def choose_boundaries(matrices: list[np.ndarray]) -> list[int]:
-    """How far a piece reaches over each boundary of a text's chunks, its start and end included."""
-    reached = [np.where(np.arange(len(matrices[0])) == 0, 0.0, -math.inf)]
+def multiply(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The (max, +) product: best scores through both chunks; the order of multiplying makes no difference."""
+    return (one[:, :, None] + other[None, :, :]).max(axis=1)
+
+
+def choose_boundaries(matrices: list[np.ndarray], enter: int = 0, leave: int = 0) -> list[int]:
+    """How far a piece reaches over each boundary of consecutive chunks, from ``enter`` at their start to ``leave`` at their end."""
+    reached = [np.where(np.arange(len(matrices[0])) == enter, 0.0, -math.inf)]
     for matrix in matrices:
         reached.append((reached[-1][:, None] + matrix).max(axis=0))
-    states = [0]
+    states = [leave]
     for before, matrix in zip(reached[-2::-1], reversed(matrices), strict=True):
         states.append(int(np.argmax(before + matrix[:, states[-1]])))
     return states[::-1]
@@ -207,9 +235,21 @@ def _encode_long(texts: DataFrame, model: str) -> DataFrame:
             matrices = [pieces(model).transfer(c, n).ravel() for c, n in zip(batch["chunk"].to_pylist(), batch["size"].to_pylist(), strict=True)]
             yield pa.record_batch([batch["_text_key"], batch["k"], pa.array(matrices, pa.list_(pa.float64()))], names=["_text_key", "k", "scores"])
 
-    def boundaries(table: pa.Table) -> pa.Table:
+    def matrices(table: pa.Table) -> list[np.ndarray]:
+        return [np.reshape(m, (reach, reach)) for m in table["scores"].to_pylist()]
+
+    def multiplied(table: pa.Table) -> pa.Table:
+        product = reduce(multiply, matrices(table.sort_by("k")))
+        return table.select(["_text_key", "run"]).slice(0, 1).append_column("scores", pa.array([product.ravel()], pa.list_(pa.float64())))
+
+    def between_runs(table: pa.Table) -> pa.Table:
+        table = table.sort_by("run")
+        states = choose_boundaries(matrices(table))
+        return pa.table({"_text_key": table["_text_key"], "run": table["run"], "enter": pa.array(states[:-1], pa.int32()), "leave": pa.array(states[1:], pa.int32())})
+
+    def inside_run(table: pa.Table, ends: pa.Table) -> pa.Table:
         table = table.sort_by("k")
-        states = choose_boundaries([np.reshape(m, (reach, reach)) for m in table["scores"].to_pylist()])
+        states = choose_boundaries(matrices(table), ends["enter"][0].as_py(), ends["leave"][0].as_py())
         return pa.table({"_text_key": table["_text_key"], "k": table["k"], "enter": pa.array(states[:-1], pa.int32()), "leave": pa.array(states[1:], pa.int32())})
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,8 +257,11 @@ def _encode_long(texts: DataFrame, model: str) -> DataFrame:
             places = zip(*(batch[c].to_pylist() for c in ("chunk", "size", "enter", "leave")), strict=True)
             yield pa.record_batch([batch["_text_key"], batch["k"], _ids([pieces(model).trace_chunk(*place) for place in places])], names=["_text_key", "k", "ids"])
 
-    scores = chunks.mapInArrow(transfer, "_text_key string, k int, scores array<double>")
-    states = scores.groupBy("_text_key").applyInArrow(boundaries, "_text_key string, k int, enter int, leave int")
+    scores = materialize(chunks.mapInArrow(transfer, "_text_key string, k int, scores array<double>").withColumn("run", F.expr(f"k div {RUN}")))
+    runs = scores.groupBy("_text_key", "run")
+    products = runs.applyInArrow(multiplied, "_text_key string, run long, scores array<double>")
+    ends = products.groupBy("_text_key").applyInArrow(between_runs, "_text_key string, run long, enter int, leave int")
+    states = runs.cogroup(ends.groupBy("_text_key", "run")).applyInArrow(inside_run, "_text_key string, k int, enter int, leave int")
     traced = chunks.join(states, ["_text_key", "k"]).mapInArrow(trace, "_text_key string, k int, ids array<int>")
     in_order = F.array_sort(F.collect_list(F.struct("k", "ids")))
     return traced.groupBy("_text_key").agg(F.flatten(F.transform(in_order, lambda part: part.ids)).alias("ids"))
@@ -229,11 +272,15 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     encoded = encoded.drop("decoded")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = pa.array(pieces(model).text, pa.binary())
+        spelling = pa.array(spellings(model), pa.binary())
         for batch in batches:
-            spelt = pa.ListArray.from_arrays(batch["ids"].offsets, spelling.take(batch["ids"].values))
-            texts = pc.utf8_slice_codeunits(pc.binary_join(spelt, b"").cast(pa.string()), 1)
-            texts = pc.if_else(batch["ids"].is_valid(), texts, pa.scalar(None, pa.string()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
+            sizes = pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy(zero_copy_only=False)
+            for part in ranges(sizes, DECODED_IDS):
+                rows = batch.slice(part.start, part.stop - part.start)
+                ends = np.concatenate([[0], np.cumsum(sizes[part])]).astype(np.int32)
+                spelt = pa.ListArray.from_arrays(pa.array(ends), spelling.take(rows["ids"].flatten()))
+                texts = pc.utf8_slice_codeunits(pc.binary_join(spelt, b"").cast(pa.string()), 1)
+                texts = pc.if_else(rows["ids"].is_valid(), texts, pa.scalar(None, pa.string()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, texts], names=[*rows.schema.names, "decoded"])
 
     return encoded.mapInArrow(spell, _schema(encoded, "decoded string"))

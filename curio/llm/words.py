@@ -19,7 +19,12 @@ SLICE_BYTES = 8_000_000
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive row ranges of about ``limit`` bytes of text each (one row at least)."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    return ranges(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), limit)
+
+
+def ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive row ranges whose sizes add up to ``limit`` at most (one row at least)."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0

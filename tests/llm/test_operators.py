@@ -187,6 +187,8 @@ def test_pieces_are_the_best_and_decode(docs, texts, monkeypatch):
     model = tokenizer("piece_bpe_32k.model")
     known = piece_encoding.pieces(model)
     monkeypatch.setattr(piece_encoding, "CHUNK", 500)
+    monkeypatch.setattr(piece_encoding, "RUN", 3)
+    monkeypatch.setattr(piece_encoding, "DECODED_IDS", 700)
     for r in piece_encoding.decode(piece_encoding.encode(docs, model), model).collect():
         assert r.decoded == texts[r.doc_id]
         text = " " + texts[r.doc_id]
