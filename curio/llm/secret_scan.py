@@ -1,12 +1,15 @@
 """Find credentials in texts by their form and by their entropy.
 
 Three fixed forms are always reported: assignments to a telling name, access
-key ids and long hexadecimal strings. Other long strings are candidates: a window slides over each, its character counts change by one
-character in and one out, and the string is reported when the window's
-Shannon entropy passes the limit of the string's character class, unless an
+key ids and long hexadecimal strings. Other long strings are candidates: a
+window slides over each, its character counts change by one character in and
+one out, and the string is reported when the window's Shannon entropy passes the limit of the string's character class, unless an
 allow-list pattern explains it. Letters alone count as words unless they have
-few vowels. Everything is a column expression; offsets
-count code points and a null text is an empty one.
+few vowels.
+
+Texts are scanned in blocks, cut where no secret can lie, so that the work grows
+in proportion to a text's length however many secrets it has. Everything is a
+column expression; offsets count code points and a null text is an empty one.
 """
 
 from __future__ import annotations
@@ -24,6 +27,12 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 MIN_SECRET = 6
 KINDS = ("assign", "access", "hex", "entropy")
 
+#: Characters of a block, and the places where one may end: after a character that no form has, or at a space between two words.
+#: A block without such a place goes on to the next.
+BLOCK = 16_384
+CUT = r"(?:(?<=[^A-Za-z0-9+/_.=\x20:\x22\x27-])|(?<=[A-Za-z0-9])(?=\x20[A-Za-z0-9]))"
+BLOCKS = rf"(?s).{{1,{BLOCK}}}(?:{CUT}|\z)|.+?{CUT}|.+"
+
 #: Characters in the sliding window, and the least entropy (bits a character) by character class.
 WINDOW = 20
 #: A random string of a smaller alphabet repeats more characters, so its limit is lower.
@@ -40,12 +49,12 @@ LETTERS, VOWELS = "^[A-Za-z]+[0-9]{0,4}=*$", "[aeiouAEIOU]"
 
 
 def _matches(pattern: str) -> str:
-    """SQL for the (start, end, value) of every match of a pattern in ``body``."""
-    pairs = f"zip_with(regexp_extract_all(body, r'{pattern}', 0), split(body, r'{pattern}', -1), (v, g) -> named_struct('value', v, 'gap', g))"
+    """SQL for the (start, end, value) of every match of a pattern in a block ``b``."""
+    pairs = f"zip_with(regexp_extract_all(b, r'{pattern}', 0), split(b, r'{pattern}', -1), (v, g) -> named_struct('value', v, 'gap', g))"
     span = "named_struct('start', s.at + char_length(x.gap), 'end', s.at + char_length(x.gap) + char_length(x.value), 'value', x.value)"
     none = "cast(array() as array<struct<start:int,end:int,value:string>>)"
     return (
-        f"if(body rlike r'{pattern}', aggregate({pairs}, named_struct('at', 0, 'spans', {none}),"
+        f"if(b rlike r'{pattern}', aggregate({pairs}, named_struct('at', 0, 'spans', {none}),"
         f" (s, x) -> if(x.value is null, s, named_struct('at', s.at + char_length(x.gap) + char_length(x.value), 'spans', concat(s.spans, array({span})))),"
         f" s -> s.spans), {none})"
     )
@@ -66,24 +75,31 @@ def _highest_entropy(value: str) -> str:
     return f"aggregate(sequence(1, char_length({value})), {start}, (s, i) -> {step}, s -> log2({WINDOW}) - s.least / {WINDOW})"
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """Every input row as ``row``, with its ``spans``: (start, rank, kind, end) in text order."""
-    df = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("body"))
+def _block_spans() -> str:
+    """SQL for the spans (start, rank, kind, end) in a block ``b``, in text order."""
     long_enough = f"char_length(regexp_extract(m.value, r'{ASSIGNMENT}', 2)) >= {MIN_SECRET}"
-    df = df.withColumns(
-        {
-            "assign": F.expr(f"filter({_matches(ASSIGNMENT)}, m -> {long_enough})"),
-            "access": F.expr(_matches(ACCESS_KEY)),
-            "hex": F.expr(_matches(HEXADECIMAL)),
-            "entropy": F.expr(_matches(CANDIDATE)),
-        }
-    )
-    reported = "exists(concat(assign, access, hex), b -> b.start < m.end and m.start < b.end)"
+    forms = f"named_struct('assign', filter({_matches(ASSIGNMENT)}, m -> {long_enough}), 'access', {_matches(ACCESS_KEY)}, 'hex', {_matches(HEXADECIMAL)})"
+    reported = "exists(concat(f.assign, f.access, f.hex), x -> x.start < m.end and m.start < x.end)"
     words = f"(m.value rlike '{LETTERS}' and 4 * regexp_count(m.value, '{VOWELS}') > char_length(m.value))"
     limit = f"case {' '.join(f"when m.value rlike '{form}' then {least}" for form, least in LIMITS)} else {SIGNS_LIMIT} end"
-    df = df.withColumn("entropy", F.expr(f"filter(entropy, m -> not {reported} and not m.value rlike r'{ALLOWED}' and not {words} and {_highest_entropy('m.value')} >= {limit})"))
-    spans = (f"transform({kind}, m -> named_struct('start', m.start, 'rank', {rank}, 'kind', '{kind}', 'end', m.end))" for rank, kind in enumerate(KINDS))
-    return computed_once(df.select("row", F.expr(f"sort_array(concat({', '.join(spans)}))").alias("spans")), "spans")
+    entropy = f"filter({_matches(CANDIDATE)}, m -> not {reported} and not m.value rlike r'{ALLOWED}' and not {words} and {_highest_entropy('m.value')} >= {limit})"
+    values = [f"f.{kind}" for kind in KINDS[:3]] + [entropy]
+    spans = (f"transform({value}, m -> named_struct('start', m.start, 'rank', {rank}, 'kind', '{kind}', 'end', m.end))" for rank, (kind, value) in enumerate(zip(KINDS, values, strict=True)))
+    # One array element binds the forms to a name, so that they are searched once.
+    return f"element_at(transform(array({forms}), f -> sort_array(concat({', '.join(spans)}))), 1)"
+
+
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """Every input row as ``row``, with its text's ``blocks``: (text, spans), where a span is (start, rank, kind, end) in the block."""
+    blocks = f"transform(regexp_extract_all(coalesce(text, ''), r'{BLOCKS}', 0), b -> named_struct('text', b, 'spans', {_block_spans()}))"
+    return computed_once(docs.select(F.struct("*").alias("row"), F.expr(blocks).alias("blocks")), "blocks")
+
+
+def all_spans(found: DataFrame) -> DataFrame:
+    """Add ``spans``: those of all blocks, counted from the text's start."""
+    starts = "aggregate(blocks, named_struct('at', 0, 'starts', cast(array() as array<int>)), (s, b) -> named_struct('at', s.at + char_length(b.text), 'starts', concat(s.starts, array(s.at))), s -> s.starts)"
+    moved = "transform(b.spans, s -> named_struct('start', s.start + at, 'rank', s.rank, 'kind', s.kind, 'end', s.end + at))"
+    return computed_once(found.withColumn("spans", F.expr(f"flatten(zip_with(blocks, {starts}, (b, at) -> {moved}))")), "spans")
 
 
 def _listed(spans: str) -> str:
@@ -92,7 +108,7 @@ def _listed(spans: str) -> str:
 
 def secret_report(docs: DataFrame) -> DataFrame:
     """Per document: how many secrets of each form it has, a digest of those spans, and all spans as text."""
-    found = find_secrets(docs.select("doc_id", "text"))
+    found = all_spans(find_secrets(docs.select("doc_id", "text")))
     counts = [F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind}')))").alias(f"n_{kind}") for kind in KINDS]
     base = _listed("filter(spans, s -> s.kind <> 'entropy')")
     return found.select("row.doc_id", *counts[:3], F.sha2(F.expr(base), 256).alias("base_sha256"), F.expr(_listed("spans")).alias("spans"), counts[3])
@@ -101,11 +117,10 @@ def secret_report(docs: DataFrame) -> DataFrame:
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """The documents with every secret in their text replaced by ``mask``; overlapping spans get one mask."""
     found = find_secrets(docs)
-    piece = "concat(s.text, if(x.start > s.at, substring(row.text, s.at + 1, x.start - s.at), ''), if(x.start >= s.at, '{0}', ''))"
+    piece = f"concat(s.text, if(x.start > s.at, substring(b.text, s.at + 1, x.start - s.at), ''), if(x.start >= s.at, '{mask}', ''))"
     masked = (
-        "aggregate(spans, named_struct('at', 0, 'text', ''), (s, x) -> named_struct('at', greatest(s.at, x.end), 'text', "
-        + piece.format(mask)
-        + "), s -> concat(s.text, substring(row.text, s.at + 1)))"
+        f"aggregate(b.spans, named_struct('at', 0, 'text', ''), (s, x) -> named_struct('at', greatest(s.at, x.end), 'text', {piece}),"
+        " s -> concat(s.text, substring(b.text, s.at + 1)))"
     )
-    text = F.when(F.size("spans") == 0, F.col("row.text")).otherwise(F.expr(masked))
+    text = F.expr(f"if(exists(blocks, b -> size(b.spans) > 0), array_join(transform(blocks, b -> {masked}), ''), row.text)")
     return found.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

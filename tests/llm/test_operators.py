@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -91,6 +93,41 @@ def test_secrets(docs, texts):
     assert all((masked[i] or "") == texts[i] for i, r in report.items() if not r.spans)
 
 
+def entropy_spans(text: str) -> list[tuple[int, int]]:
+    """Long strings with a random-looking window that no fixed form covers, by counting every window anew."""
+    covered = [tuple(map(int, s.split(":")[1:])) for s in fixed_forms(text).split(",") if s]
+    found = []
+    for m in re.finditer(r"[A-Za-z0-9+/_=-]{20,}", text):
+        value = m[0]
+        windows = (Counter(value[i : i + 20]).values() for i in range(len(value) - 19))
+        entropy = max(-sum(n / 20 * math.log2(n / 20) for n in counts) for counts in windows)
+        plain = value.rstrip("=")
+        limit = 3.0 if re.fullmatch("[0-9a-fA-F]+", value) else 3.3 if re.fullmatch("[A-Z0-9]+|[a-z0-9]+", plain) else 3.6 if plain.isalnum() else 3.8
+        if entropy >= limit - 1e-9 and not value.isdigit() and not any(a < m.end() and m.start() < b for a, b in covered):
+            found.append((m.start(), m.end()))
+    return found
+
+
+def test_secrets_of_long_texts_match_plain_python_in_any_blocks(spark, monkeypatch):
+    pick = random.Random(8)
+    alphabet = string.ascii_letters + string.digits
+    # Credentials, keys and words made up for the test.
+    parts = [lambda: "".join(pick.choices("0123456789abcdef", k=pick.choice([8, 32, 64]))), lambda: "".join(pick.choices(alphabet, k=24)) + "7x", lambda: 'token = "abc123XY"', lambda: "password: hunter22222", lambda: "plain words, é 😀", lambda: "AKIA" + "Q" * 16]
+    texts = [pick.choice([" ", "\n", ", "]).join(pick.choice(parts)() for _ in range(n)) for n in (3, 40, 400) for _ in range(12)] + ["0123456789abcdef" * 600]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block in (secret_scan.BLOCK, 50):
+        monkeypatch.setattr(secret_scan, "BLOCKS", secret_scan.BLOCKS.replace(str(secret_scan.BLOCK), str(block)))
+        for r in secret_scan.secret_report(docs).collect():
+            assert r.base_sha256 == sha(fixed_forms(texts[r.doc_id]))
+            by_entropy = [tuple(map(int, s.split(":")[1:])) for s in r.spans.split(",") if s.startswith("entropy")]
+            assert by_entropy == entropy_spans(texts[r.doc_id])
+        for r in secret_scan.mask_secrets(docs).collect():
+            spans, expected, at = [tuple(map(int, s.split(":")[1:])) for s in fixed_forms(texts[r.doc_id]).split(",") if s] + entropy_spans(texts[r.doc_id]), "", 0
+            for start, end in sorted(spans):
+                expected, at = expected + texts[r.doc_id][at:start] + ("[SECRET]" if start >= at else ""), max(at, end)
+            assert r.text == expected + texts[r.doc_id][at:]
+
+
 def test_share_of_random_keys_found_by_alphabet(spark):
     upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
     alphabets = {"base32": upper + "234567", "upper": upper + digits, "lower": lower + digits, "mixed": upper + lower + digits, "base64": upper + lower + digits + "+/"}
