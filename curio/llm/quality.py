@@ -1,6 +1,6 @@
 """Quality rules that clean a text line by line before they judge the document.
 
-Lines of symbol noise, navigation, menus and web boilerplate are removed first. A
+Lines of noisy words, navigation, menus and web boilerplate are removed first. A
 document is then rejected when it has too few words, repeats itself too much,
 or lost too large a share of its words with the removed lines. Everything is
 a column expression; a null text counts as an empty one.
@@ -19,8 +19,11 @@ MIN_WORDS, MAX_REPEATED = 50, 50
 #: Largest share of a document's words that may go with removed lines.
 MAX_LOST = 0.3
 
-#: Symbols that prose seldom needs; a line fails when they exceed one in ten characters.
-NOISE = r"[#*$%&|<>{}\\^~=_!]"
+#: Noise left on words: a letter or digit somewhere before, and the same symbol at least twice at the end.
+#: Source code, headings, bullets and prices have their symbols elsewhere.
+NOISY_WORD = r"(?<![^\x20\x09-\x0D])[\p{L}\p{N}][^\x20\x09-\x0D]*([#*$%&|~^=_!])\1(?![^\x20\x09-\x0D])"
+#: Fewest words of a line that is judged by its share of noisy words, and the share at which it fails (one in so many).
+NOISE_WORDS, NOISE_SHARE = 4, 3
 #: Separators between the entries of a menu or a table row; a line fails when it has at least three, and one per four words.
 SEPARATOR = r" [|>»•·] "
 #: Phrases of web page furniture. Prose may mention them, so they fail a line only if it is short or mostly made of them.
@@ -40,6 +43,12 @@ ENTRY = (
 ENTRY_CHARS = 40
 #: Fewest entries in a row that make a menu; blank lines may stand between them. Fewer are headings.
 MENU_ENTRIES = 3
+#: Entries that lead somewhere on a site. A menu has at least one; lists of ingredients or names have none.
+NAVIGATION = (
+    r"(?i)^(home( ?page)?|news|blog|about( us)?|contacts?( us)?|log ?(in|out)|sign[ -]?(in|up|out)( .*)?|register|my account|subscribe|"
+    r"search|menu|site ?map|help|faqs?|support|privacy( policy)?|terms( of (use|service))?|archives?|categories|tags|shop|cart|checkout|downloads?|"
+    r"startseite|kontakt|impressum|datenschutz|suche|anmelden|accueil|connexion|recherche|inicio|contacto|buscar|iniciar sesión|首页|联系我们|ホーム)$"
+)
 
 
 def words_of(text: str) -> str:
@@ -61,7 +70,7 @@ def _line_fails(line: str) -> str:
     words = f"regexp_count({line}, r'{SPACE}+') + 1"
     separators = f"regexp_count({line}, r'{SEPARATOR}')"
     return (
-        f"(10 * regexp_count({line}, r'{NOISE}') > char_length({line})"
+        f"(({words} >= {NOISE_WORDS} and {NOISE_SHARE} * regexp_count({line}, r'{NOISY_WORD}') >= {words})"
         f" or ({separators} >= 3 and 4 * {separators} >= {words})"
         f" or ({line} rlike r'{BOILERPLATE}' and (({words} <= {SHORT_WORDS} and char_length({line}) <= {SHORT_CHARS})"
         f" or 2 * char_length(regexp_replace({line}, r'{BOILERPLATE}', '')) < char_length({line}))))"
@@ -71,12 +80,13 @@ def _line_fails(line: str) -> str:
 def _in_menu(lines: str) -> str:
     """SQL for an array that tells of each line whether it is in a run of menu entries.
 
-    Each line becomes one letter: e for an entry, b for a blank line, t for other text.
+    Each line becomes one letter: n for a navigation entry, e for another entry,
+    b for a blank line, t for other text.
     """
     line = f"btrim(l, '{SPACES}')"
-    letters = f"array_join(transform({lines}, l -> case when {line} = '' then 'b' when char_length(l) <= {ENTRY_CHARS} and {line} rlike r'{ENTRY}' then 'e' else 't' end), '')"
-    runs = f"regexp_extract_all({letters}, '[eb]++|t++', 0)"
-    return f"flatten(transform({runs}, r -> array_repeat(char_length(replace(replace(r, 'b', ''), 't', '')) >= {MENU_ENTRIES}, char_length(r))))"
+    letters = f"array_join(transform({lines}, l -> case when {line} = '' then 'b' when char_length(l) <= {ENTRY_CHARS} and {line} rlike r'{ENTRY}' then if({line} rlike r'{NAVIGATION}', 'n', 'e') else 't' end), '')"
+    runs = f"regexp_extract_all({letters}, '[enb]++|t++', 0)"
+    return f"flatten(transform({runs}, r -> array_repeat(contains(r, 'n') and char_length(replace(r, 'b', '')) >= {MENU_ENTRIES}, char_length(r))))"
 
 
 def _repeated_words(df: DataFrame) -> DataFrame:

@@ -72,6 +72,39 @@ def test_menus_of_one_entry_a_line_go_and_headings_and_verse_stay(spark):
     assert kept == {0: heading, 1: verse, 2: items, 3: f"{prose}\n\n\n\n\n{more}"}
 
 
+def test_structured_lines_stay(spark):
+    prose = " ".join(f"word{i}" for i in range(100)) + "."
+    code = "int main(void)\n{\n    if (a && b || !c) {\n        x[i] = **p;\n    }\n    return a == b;\n}\nfor (i = 0; i < n; i++) { sum += i; }\n#include <stdio.h>"
+    markdown = "# Setup\n\n## The *first* step\n\n* milk\n* eggs\n- [x] done\n**Bold** and __strong__ words\n| a | b |\nTitle\n====="
+    prices = "Price: $5\n50% off!\nR&D\nWow!!\n100% & more"
+    ingredients = "Flour\nSugar\nButter\nEggs"
+    texts = [f"{prose}\n{part}" for part in (code, markdown, prices, ingredients)]
+    noise = f"{prose}\nsome!! noisy.!! words!! here!!\nMore### of### these### words###"
+    kept = {r.doc_id: r.text for r in quality.keep_good(spark.createDataFrame([*enumerate(texts), (9, noise)], "doc_id long, text string")).collect()}
+    assert kept == dict(enumerate(texts)) | {9: prose}
+
+
+def fails(line: str) -> bool:
+    """The line rules again, word by word; menus over several lines apart."""
+    words = WORD.findall(line)
+    noisy = [w for w in words if w[0].isalnum() and len(w) > 2 and w[-1] == w[-2] and w[-1] in "#*$%&|~^=_!"]
+    separators = sum(a == b == " " and c in "|>»•·" for a, c, b in zip(line, line[1:], line[2:], strict=False))
+    return (len(words) >= 4 and 3 * len(noisy) >= len(words)) or (separators >= 3 and 4 * separators >= len(words))
+
+
+def test_kept_and_lost_words_match_plain_python(spark):
+    pick = random.Random(12)
+    lines = [lambda: " ".join(f"w{pick.randrange(10**6)}" for _ in range(pick.randint(1, 30))), lambda: " ".join(f"w{pick.randrange(10**6)}{pick.choice(['', '!!', '##'])}" for _ in range(12)), lambda: " | ".join(f"w{pick.randrange(10**6)}" for _ in range(8)), lambda: ""]
+    texts = ["\n".join(pick.choices(lines, [6, 1, 1, 1])[0]() for _ in range(pick.randint(1, 14))) for _ in range(150)]
+    verdicts = set()
+    for r in quality.quality_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        words = len(WORD.findall(texts[r.doc_id]))
+        lost = sum(len(WORD.findall(line)) for line in texts[r.doc_id].split("\n") if fails(line))
+        assert (r.n_lost_words, r.kept) == (lost, words >= 50 and 10 * lost <= 3 * words)
+        verdicts.add((words >= 50, r.kept))
+    assert verdicts == {(False, False), (True, False), (True, True)}
+
+
 ASSIGNMENT = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
 
