@@ -58,14 +58,18 @@ def sampling_key(quality: Column) -> Column:
     return -F.log(uniform) / quality
 
 
+#: The column with a document's sampling weight, which the mixture itself doesn't have.
+QUALITY = "_sampling_weight"
+
+
 def plan_mixture(docs: DataFrame, weights: tuple[float, ...], share: float, most: float, size: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """(sized, plan) for documents with doc_id, source, text and quality (a positive weight, null: 1).
+    """(sized, plan) for documents with doc_id, source, text and QUALITY (a positive weight, null: 1).
 
     sized has one narrow row per document. plan has one row per source: its
     size, target, complete passes, and the last key of the part taken once more.
     Documents with equal keys, such as repeated rows, are taken together.
     """
-    key = sampling_key(F.coalesce("quality", F.lit(1.0)))
+    key = sampling_key(F.coalesce(QUALITY, F.lit(1.0)))
     sized = materialize(docs.select("doc_id", "source", (word_count() if size is None else size).alias("size"), key.alias("key")))
     sized = sized.withColumn("range", F.floor(KEY_RANGES * (1 - F.exp(-F.col("key")))).cast("int"))
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("size"))
@@ -107,16 +111,17 @@ def mixture_report(docs: DataFrame, weights: tuple[float, ...], share: float, mo
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
-    """The mixture itself: each document as often as it is taken, without its quality column."""
+    """The mixture itself: each document as often as it is taken, without its sampling weight."""
     _, plan = plan_mixture(docs, weights, share, most)
-    key = sampling_key(F.coalesce("quality", F.lit(1.0))).alias("key")
+    key = sampling_key(F.coalesce(QUALITY, F.lit(1.0))).alias("key")
     chosen = _with_copies(docs.select(F.struct("*").alias("row"), "source", key), plan).where("copies > 0")
     repeated = chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "quality"))
+    return repeated.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != QUALITY))
 
 
 def add_quality(docs: DataFrame, labels: DataFrame, good: float = 2.0, poor: float = 0.5) -> DataFrame:
     """Add the sampling weight of labelled documents; the others' weight is 1."""
     weight = F.when(F.max("quality") == 1, good).when(F.max("quality") == 0, poor).otherwise(1.0)
-    judged = labels.groupBy(F.col("doc_id").alias("_id")).agg(weight.alias("quality"))
-    return docs.drop("quality").join(judged, docs.doc_id == F.col("_id"), "left").withColumn("quality", F.coalesce("quality", F.lit(1.0))).drop("_id")
+    judged = labels.groupBy("doc_id").agg(weight.alias(QUALITY))
+    weighted = docs.drop(QUALITY).join(judged, "doc_id", "left").withColumn(QUALITY, F.coalesce(QUALITY, F.lit(1.0)))
+    return weighted.select(*(c for c in docs.columns if c != QUALITY), QUALITY)

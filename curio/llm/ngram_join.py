@@ -150,6 +150,6 @@ def join_similar(docs: DataFrame) -> DataFrame:
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near copies: of each class the least doc_id stays; documents without a doc_id all stay."""
-    first = join_similar(docs.where("doc_id is not null")).where("doc_id = class_id").select(F.col("doc_id").alias("_id"))
-    kept = docs.join(first, docs.doc_id == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
+    first = join_similar(docs.where("doc_id is not null")).where("doc_id = class_id").select("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.where("doc_id is null"))

@@ -22,14 +22,19 @@ from curio.session import full_address, materialize
 BLOCK_IDS = 4_000_000
 
 
-def list_blocks(spark: SparkSession, folder: str, width: int, block_ids: int = BLOCK_IDS) -> DataFrame:
-    """(file, block, first, n_ids): equal blocks of every ``*.bin`` file in a folder."""
+def files_in(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    """(file, n_ids) of every ``*.bin`` file in a folder that holds complete files only."""
     system, path = open_folder(full_address(spark, folder))
     found = system.get_file_info(pa.fs.FileSelector(path))
-    files = [(f.base_name, f.size // width) for f in found if f.is_file and f.base_name.endswith(".bin") and f.size >= width]
-    first = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_ids)))
-    blocks = spark.createDataFrame(files, "file string, size long").select("file", "size", first.alias("first"))
-    return blocks.select("file", (F.col("first") / block_ids).cast("long").alias("block"), "first", F.least(F.lit(block_ids), F.col("size") - F.col("first")).alias("n_ids"))
+    files = [(f.base_name, f.size // width) for f in found if f.is_file and f.base_name.endswith(".bin")]
+    return spark.createDataFrame(files, "file string, n_ids long")
+
+
+def list_blocks(files: DataFrame, block_ids: int = BLOCK_IDS) -> DataFrame:
+    """(file, block, first, n_ids): equal blocks of the files (file, n_ids)."""
+    first = F.explode(F.sequence(F.lit(0), F.col("n_ids") - 1, F.lit(block_ids)))
+    blocks = files.where("n_ids > 0").select("file", "n_ids", first.alias("first"))
+    return blocks.select("file", (F.col("first") / block_ids).cast("long").alias("block"), "first", F.least(F.lit(block_ids), F.col("n_ids") - F.col("first")).alias("n_ids"))
 
 
 def document_token_counts(blocks: DataFrame, folder: str, end_id: int, width: int) -> DataFrame:

@@ -77,6 +77,18 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> Data
     return docs.select("doc_id", "text").mapInArrow(write, _ENTRY)
 
 
+def write_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
+    """Write documents to files of ids in a folder and return where each lies: (key, file, first, n_ids).
+
+    The places are written as a table beside the files, which a repeated task
+    adds to only once. A file that it doesn't name is a failed attempt's.
+    """
+    system, path = open_folder(folder)
+    system.create_dir(path)
+    write_ids(docs, folder, tokenizer, end_id).write.parquet(f"{folder}/entries")
+    return docs.sparkSession.read.schema(_ENTRY).parquet(f"{folder}/entries")
+
+
 def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
     """Encode documents into a new store, in ascending doc_id order.
 
@@ -84,11 +96,8 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> No
     doc_id, all are written and the first is the one found by key.
     """
     spark = docs.sparkSession
-    system, path = open_folder(folder)
-    system.create_dir(path)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    write_ids(ordered, folder, tokenizer, end_id).write.parquet(f"{folder}/entries")
-    entries = spark.read.schema(_ENTRY).parquet(f"{folder}/entries")
+    entries = write_files(ordered, folder, tokenizer, end_id)
     # One row per file: small enough for a running total in one task.
     in_order = Window.orderBy(F.col("least").asc_nulls_first(), "file")
     shards = entries.groupBy("file").agg(F.min("key").alias("least"), F.sum("n_ids").alias("n_ids"), F.count("*").alias("n_docs"))

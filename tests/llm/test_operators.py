@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curio.llm import fingerprints, license_scan, mixing, ngram_join, passages, piece_encoding, quality, secret_scan, token_counts, token_files
 from curio.session import full_address, new_work_dir
@@ -213,7 +214,7 @@ def test_repeated_passages(docs, texts):
 
 
 def test_mixture_meets_its_targets(docs, texts):
-    rows = mixing.mixture_report(docs.selectExpr("*", "1D quality"), *MIX).collect()
+    rows = mixing.mixture_report(docs.withColumn(mixing.QUALITY, F.lit(1.0)), *MIX).collect()
     source = {r.doc_id: r.source for r in docs.collect()}
     sizes, taken, targets, largest = Counter(), Counter(), {}, Counter()
     for r in rows:
@@ -227,12 +228,42 @@ def test_mixture_meets_its_targets(docs, texts):
     free = [s for s in sizes if targets[s] < 2 * sizes[s] - 1e-6]
     assert all(targets[s] / weight[s] == pytest.approx(targets[free[0]] / weight[free[0]]) for s in free)
     assert all(abs(taken[s] - targets[s]) <= largest[s] / 2 + 1e-6 for s in sizes)
-    mixed = mixing.mix(docs.selectExpr("*", "1D quality"), *MIX)
+    mixed = mixing.mix(docs.withColumn(mixing.QUALITY, F.lit(1.0)), *MIX)
     assert mixed.columns == docs.columns
     copies = Counter(r.doc_id for r in mixed.collect())
     assert all(copies[r.doc_id] * r.size == r.taken for r in rows)
 
 
+def test_mixture_follows_unequal_weights(spark):
+    pick = random.Random(6)
+    rows = [(i, "x" if i % 3 else "y", " ".join(["w"] * pick.randint(1, 30)), pick.choice([0.5, 1.0, 2.0, None])) for i in range(900)]
+    docs = spark.createDataFrame(rows, f"doc_id long, source string, text string, {mixing.QUALITY} double")
+    report = {r.doc_id: r for r in mixing.mixture_report(docs, (2.0, 1.0), 0.6, 2.0).collect()}
+    # Keys from the ids; documents in their order until the next one would lead away from the target.
+    keys = {r.doc_id: r.key for r in docs.select("doc_id", mixing.sampling_key(F.coalesce(mixing.QUALITY, F.lit(1.0))).alias("key")).collect()}
+    total = sum(len(text.split()) for _, _, text, _ in rows)
+    for source, share in (("x", 2 / 3), ("y", 1 / 3)):
+        target, running, expected = 0.6 * total * share, 0, set()
+        for i, _, text, _ in sorted((r for r in rows if r[1] == source), key=lambda r: keys[r[0]]):
+            if running + len(text.split()) / 2 > target:
+                break
+            running += len(text.split())
+            expected.add(i)
+        assert {i for i, r in report.items() if r.taken and rows[i][1] == source} == expected
+    taken = {w: [report[i].taken > 0 for i, *_, weight in rows if weight == w] for w in (0.5, 2.0)}
+    assert np.mean(taken[2.0]) > np.mean(taken[0.5]) + 0.2
+
+
+def test_columns_of_any_name_pass_the_stages(spark, docs):
+    named = docs.selectExpr("*", "7 _id", "'q' quality", "'f' found", "'b' blocks")
+    labels = spark.createDataFrame([(30, 1), (33, 0)], "doc_id long, quality int")
+    stages = (quality.keep_good, ngram_join.one_of_each, secret_scan.mask_secrets, lambda df: mixing.mix(mixing.add_quality(df, labels), *MIX))
+    for stage in stages:
+        rows = stage(named)
+        assert rows.columns == named.columns
+        assert {(r._id, r.quality, r.found, r.blocks, r.row) for r in rows.collect()} == {(7, "q", "f", "b", "r")}
+
+
 def test_token_store_and_counts(spark, docs, texts):
     from tokenizers import Tokenizer
 
@@ -247,10 +278,24 @@ def test_token_store_and_counts(spark, docs, texts):
     keys = docs.selectExpr("doc_id key").union(spark.createDataFrame([(1,), (-5,)], "key long"))  # two unknown keys
     assert {r.doc_id: tuple(r)[1:] for r in token_files.stored_documents(keys, store).collect()} == expected
     # The same files without their index, in blocks that cut documents.
-    counts = token_counts.document_token_counts(token_counts.list_blocks(spark, store, 2, block_ids=97), store, 49407, 2).collect()
+    blocks = token_counts.list_blocks(token_counts.files_in(spark, store, 2), block_ids=97)
+    counts = token_counts.document_token_counts(blocks, store, 49407, 2).collect()
     assert sorted(r.n_tokens + 1 for r in counts) == sorted(n for _, n, _ in expected.values())
-    cut = token_counts.document_token_counts(token_counts.list_blocks(spark, store, 2, block_ids=97), store, 40, 2).where("not ended").count()
-    assert cut >= 1
+    assert token_counts.document_token_counts(blocks, store, 40, 2).where("not ended").count() >= 1
+
+
+def test_files_of_failed_attempts_are_not_counted(spark, docs, no_docs):
+    folder = full_address(spark, new_work_dir(spark, "files-test"))
+    written = token_files.write_files(docs, folder, tokenizer("word_bpe_49k.json"), end_id=49407)
+    # Another attempt writes the same documents and is lost before its task ends.
+    token_files.write_ids(docs, folder, tokenizer("word_bpe_49k.json"), end_id=49407).write.format("noop").mode("overwrite").save()
+    files = written.groupBy("file").agg({"n_ids": "sum"}).toDF("file", "n_ids")
+    assert token_counts.files_in(spark, folder, 2).count() > files.count()
+    counts = token_counts.document_token_counts(token_counts.list_blocks(files), folder, 49407, 2)
+    assert counts.count() == docs.count() and counts.where("ended").count() == docs.count()
+    empty = full_address(spark, new_work_dir(spark, "files-test"))
+    none = token_files.write_files(no_docs, empty, tokenizer("word_bpe_49k.json"), end_id=49407).select("file", "n_ids")
+    assert token_counts.document_token_counts(token_counts.list_blocks(none), empty, 49407, 2).collect() == []
 
 
 def test_pieces_are_the_best_and_decode(docs, texts, monkeypatch):
@@ -345,7 +390,7 @@ OPERATORS = {
     "similar": ngram_join.join_similar,
     "one_of_each": ngram_join.one_of_each,
     "passages": passages.passage_report,
-    "mixture": lambda df: mixing.mixture_report(df.selectExpr("*", "1D quality"), *MIX),
+    "mixture": lambda df: mixing.mixture_report(df.withColumn(mixing.QUALITY, F.lit(1.0)), *MIX),
     "pieces": lambda df: piece_encoding.encode(df, tokenizer("piece_bpe_32k.model")),
     "fingerprints": fingerprints.fingerprint_report,
     "licenses": license_scan.find_licenses,
