@@ -110,14 +110,13 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> No
         keys = rows["key"].to_numpy()
         once = np.append(True, keys[1:] != keys[:-1])
         keys, rows = keys[once].astype(np.uint64), rows.filter(pa.array(once))
-        levels = perfect_hash.build(keys)
-        order = np.argsort(perfect_hash.find(levels, keys))
+        numbering = perfect_hash.build(keys)
+        order = np.argsort(perfect_hash.find(numbering, keys))
         files = rows["file"].combine_chunks().dictionary_encode()
         body = io.BytesIO()
         np.savez(
             body,
-            sizes=np.array([len(x) for x in levels]),
-            bits=np.packbits(np.concatenate(levels)),
+            **numbering._asdict(),
             fingerprints=mix(keys ^ _FINGERPRINT_SALT)[order],
             files=np.array(files.dictionary.to_pylist(), dtype=str),
             which=np.asarray(files.indices)[order],
@@ -144,13 +143,12 @@ class KeyIndex:
         system, path = open_folder(folder)
         with system.open_input_file(f"{path}/{file}") as source:
             self.data = dict(np.load(io.BytesIO(source.read())))
-        ends = np.cumsum(self.data["sizes"])
-        self.levels = np.split(np.unpackbits(self.data["bits"])[: ends[-1]].astype(bool), ends[:-1])
+        self.numbering = perfect_hash.Numbering(*(self.data[name] for name in perfect_hash.Numbering._fields))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(found, slot): whether each key is stored, and its slot."""
         keys = keys.astype(np.uint64)
-        slots = perfect_hash.find(self.levels, keys)
+        slots = perfect_hash.find(self.numbering, keys)
         return (slots >= 0) & (self.data["fingerprints"][slots] == mix(keys ^ _FINGERPRINT_SALT)), slots
 
 
