@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ from curio.session import materialize
 
 #: Words of an n-gram, the similarity that makes a link, rows per band and the share of links to find.
 NGRAM_WORDS, THRESHOLD, BAND_ROWS, RECALL = 5, 0.8, 8, 0.999
-#: Texts compared with each other in one task.
-BLOCK_TEXTS = 1500
+#: Texts in a block, and about how many bytes of text; one task compares two blocks at most.
+BLOCK_TEXTS, BLOCK_BYTES = 1500, 16_000_000
 
 
 def band_count(threshold: float = THRESHOLD, rows: int = BAND_ROWS, recall: float = RECALL) -> int:
@@ -67,7 +68,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = part.stop - part.start
             ends = np.concatenate([[0], np.cumsum(np.bincount(with_words, minlength=size) * bands)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))
-            yield pa.record_batch([batch["doc_id"][part], batch["text_key"][part], lists], names=["doc_id", "text_key", "bands"])
+            n_bytes = pc.fill_null(pc.binary_length(batch["text"][part]), 0).cast(pa.int64())
+            yield pa.record_batch([batch["doc_id"][part], batch["text_key"][part], n_bytes, lists], names=["doc_id", "text_key", "n_bytes", "bands"])
 
 
 def _compare_blocks(key: tuple, table: pa.Table) -> pa.Table:
@@ -118,8 +120,8 @@ def join_similar(docs: DataFrame) -> DataFrame:
     share a doc_id are copies of one document and come back as one row.
     """
     keyed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"))
-    signed = materialize(keyed.mapInArrow(_signatures, "doc_id long, text_key binary, bands array<long>").dropDuplicates(["doc_id"]))
-    texts = signed.where("size(bands) > 0").groupBy("text_key").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
+    signed = materialize(keyed.mapInArrow(_signatures, "doc_id long, text_key binary, n_bytes long, bands array<long>").dropDuplicates(["doc_id"]))
+    texts = signed.where("size(bands) > 0").groupBy("text_key").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"), F.max("n_bytes").alias("n_bytes"))
     texts = materialize(texts)
 
     # Each text that shares a band leads to the least text with that band.
@@ -129,9 +131,10 @@ def join_similar(docs: DataFrame) -> DataFrame:
     groups = connected_components(candidates)
 
     # Blocks of a group meet in pairs; nearly every group is one block.
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    placed = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    placed = placed.join(texts, F.col("node") == F.col("text_id")).select("text_id", "copies", "component", "block", "blocks")
+    members = groups.join(texts, F.col("node") == F.col("text_id")).select("text_id", "copies", "component", "n_bytes")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_bytes") / BLOCK_BYTES)).cast("int")
+    placed = members.join(members.groupBy("component").agg(blocks.alias("blocks")), "component")
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks").cast("int")).drop("n_bytes")
     meeting = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least("block", o).alias("one"), F.greatest("block", o).alias("other")))
     with_text = placed.join(keyed.select(F.col("doc_id").alias("text_id"), "text"), "text_id").dropDuplicates(["text_id"])
     met = with_text.withColumn("pair", F.explode(meeting)).select("component", "pair.one", "pair.other", "text_id", "copies", "block", "text")

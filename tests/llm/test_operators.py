@@ -12,10 +12,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from curio.llm import fingerprints, license_scan, mixing, ngram_join, passages, piece_encoding, quality, secret_scan, token_counts, token_files
+from curio.llm import fingerprints, license_scan, mixing, ngram_join, passages, perfect_hash, piece_encoding, quality, secret_scan, token_counts, token_files
 from curio.session import full_address, new_work_dir
 from tests.llm.conftest import WORD
 
@@ -191,14 +192,36 @@ def test_similar_documents(docs, texts, monkeypatch):
             at = queue.pop()
             classes[at] = i
             queue += [j for j in linked[at] if j not in classes]
-    for block in (ngram_join.BLOCK_TEXTS, 2):  # whole groups, and groups compared block by block
-        monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", block)
+    # Whole groups, and groups compared block by block, by their number of texts and by their bytes.
+    for limits in ((ngram_join.BLOCK_TEXTS, ngram_join.BLOCK_BYTES), (2, ngram_join.BLOCK_BYTES), (ngram_join.BLOCK_TEXTS, 1000)):
+        monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", limits[0])
+        monkeypatch.setattr(ngram_join, "BLOCK_BYTES", limits[1])
         found = {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.join_similar(docs).collect()}
         assert found == {i: (classes[i], len(linked[i])) for i in sets}
     assert len(set(classes.values())) < len(classes)
     assert {r.doc_id for r in ngram_join.one_of_each(docs).collect()} == set(classes.values())
 
 
+def test_pairs_at_the_threshold_share_a_band():
+    pick = random.Random(10)
+    texts = []
+    for k in range(400):  # 88 of 100 n-grams in common on each side: a similarity just over 0.8
+        words = [f"w{pick.randrange(10**9)}" for _ in range(116)]
+        texts += [" ".join(words[:104]), " ".join(words[11:115])]
+    batch = pa.record_batch([pa.array(range(800)), pa.array([b"k"] * 800), pa.array(texts)], names=["doc_id", "text_key", "text"])
+    bands = [b for found in ngram_join._signatures([batch]) for b in found["bands"].to_pylist()]
+    sets = [ngrams(text) for text in texts]
+    assert all(0.8 <= len(a & b) / len(a | b) < 0.81 for a, b in zip(sets[::2], sets[1::2], strict=True))
+    assert np.mean([any(x == y for x, y in zip(a, b, strict=True)) for a, b in zip(bands[::2], bands[1::2], strict=True)]) >= 0.99
+
+
+def test_key_numbers_are_minimal_and_perfect():
+    for n in (0, 1, 2, 63, 5000):
+        keys = np.unique(np.random.default_rng(n).integers(0, 2**63, n, dtype=np.uint64))
+        numbering = perfect_hash.build(keys)
+        assert sorted(perfect_hash.find(numbering, keys).tolist()) == list(range(len(keys)))
+
+
 def test_repeated_passages(docs, texts):
     first: dict = {}
     expected = {}
