@@ -388,11 +388,38 @@ def test_each_standard_notice_gets_its_own_name(spark):
         "BSD-3-Clause": BSD + THIRD + DISCLAIMER,
         "CC0-1.0": "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
     }
+    # Unknown versions and wordings of stricter licences are not taken for their neighbours.
+    unknown = ["Licensed under CC BY-NC-ND 3.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 4.0 International License."]
+    assert license_scan.find_licenses(spark.createDataFrame(list(enumerate(unknown)), "doc_id long, text string")).collect() == []
     notices |= {license: text for license, text in license_scan.TEMPLATES if license not in notices}
     found = license_scan.find_licenses(spark.createDataFrame(list(notices.items()), "doc_id string, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in found) == sorted((license, license) for license in notices)
 
 
+def test_similarity_is_the_dice_coefficient_of_the_best_passage(spark):
+    pick = random.Random(11)
+    texts, expected = [], {}
+    for license, text in license_scan.TEMPLATES:
+        words = re.findall(r"[^\W_]+", text.lower())
+        if len(words) < 30 or license.startswith("BSD"):  # the notices of these licences begin alike
+            continue
+        pairs = set(zip(words, words[1:], strict=False))
+        changed = list(words)
+        # Any word but those by which licences are told apart.
+        at = pick.choice([i for i in range(5, len(words) - 5) if words[i] not in license_scan.STRICTER and not words[i].isdigit()])
+        changed[at] = "otherwise"
+        best = (0, 0.0)
+        for a in range(len(changed)):
+            for b in range(a + 1, len(changed)):
+                own = set(zip(changed[a:b], changed[a + 1 : b + 1], strict=True))
+                shared = len(own & pairs)
+                best = min(best, (len(own) + len(pairs) - 3 * shared, -2 * shared / (len(own) + len(pairs))))
+        expected[len(texts)] = round(-best[1], 9)
+        texts.append((len(texts), " ".join(changed)))
+    found = license_scan.find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: round(r.similarity, 9) for r in found if len(found) == len(texts)} == expected
+
+
 def test_licenses_inside_comments_and_longer_lines(spark):
     mit = next(text for license, text in license_scan.TEMPLATES if license == "MIT" and len(text) > 100)
     mit = f"MIT License\n\nCopyright (c) 2020 A. Writer\n\n{mit}\n\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED AS IS"
