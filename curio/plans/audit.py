@@ -1,4 +1,4 @@
-"""Audits of how records arrived across sheet files.
+"""Audits of how records and their values arrived across sheet files.
 
 Correction exports land late and re-deliver earlier records, sometimes
 with a new title. Consolidation merges all deliveries of a key; this audit
@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curio.functions.text import is_valid_key, scrub
+from curio.functions.text import is_valid_key, scrub, scrub_sql
 from curio.operators.fill import forward_fill
 from curio.plans.consolidate import FILE_COL, ORDER_COL, fill_keys
-from curio.schemas import KEY
+from curio.schemas import KEY, SHEET_COLUMNS, VALUE_COLUMNS
 
 
 def redelivered_records(rows: DataFrame) -> DataFrame:
@@ -53,3 +53,30 @@ def sheet_file_summary(rows: DataFrame) -> DataFrame:
         F.count_distinct("_filled").alias("records"),
         F.count_distinct(F.when(~is_valid_key("_filled"), F.col("_filled"))).alias("invalid_records"),
     )
+
+
+def trace_values(rows: DataFrame) -> DataFrame:
+    """Where each value of each valid record comes from.
+
+    One row per record, column and distinct cleaned value: the number of sheet
+    rows with it, the row that brought it first (by landing time, then scan
+    order) and when it last arrived. Rows are counted in the tasks that hold
+    them, so a record with many rows is spread by its values.
+    """
+    filled = fill_keys(rows.select(ORDER_COL, FILE_COL, "line_no", "loaded_at", *SHEET_COLUMNS)).where(is_valid_key(KEY))
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.expr(scrub_sql(c)).alias("value")) for c in VALUE_COLUMNS))
+    origin = F.struct("loaded_at", ORDER_COL, FILE_COL, "line_no").alias("origin")
+    found = filled.select(KEY, origin, F.inline(cells)).where("value <> ''")
+    traced = found.groupBy(KEY, "column_name", "value").agg(
+        F.count("*").alias("sheet_rows"), F.min("origin").alias("first"), F.max("origin.loaded_at").alias("last_loaded_at")
+    )
+    return traced.select(
+        KEY,
+        "column_name",
+        "value",
+        "sheet_rows",
+        F.col(f"first.{FILE_COL}").alias("first_file"),
+        F.col("first.line_no").alias("first_line"),
+        F.col("first.loaded_at").alias("first_loaded_at"),
+        "last_loaded_at",
+    )

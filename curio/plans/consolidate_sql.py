@@ -184,3 +184,26 @@ SELECT valid_from, lead(valid_from) OVER (PARTITION BY {KEY} ORDER BY valid_from
 
 
 RECORD_HISTORY_SQL = _record_history()
+
+
+def _traced_values() -> str:
+    scrubbed = ", ".join(f"{_scrub(c)} AS {c}" for c in VALUE_COLUMNS)
+    return f"""
+WITH filled AS (
+  SELECT row_idx, sheet_file, line_no, loaded_at, last_value({KEY} IGNORE NULLS) OVER (
+    PARTITION BY sheet_file ORDER BY row_idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fkey, {scrubbed}
+  FROM catalog_rows
+),
+cells AS (UNPIVOT filled ON {", ".join(VALUE_COLUMNS)} INTO NAME column_name VALUE value),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY fkey, column_name, value ORDER BY loaded_at, row_idx) AS place
+  FROM cells WHERE value <> '' AND regexp_matches(fkey, '^[0-9]{{4}}-')
+)
+SELECT fkey AS {KEY}, column_name, value, count(*) AS sheet_rows,
+  max(sheet_file) FILTER (WHERE place = 1) AS first_file, max(line_no) FILTER (WHERE place = 1) AS first_line,
+  min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM ranked GROUP BY fkey, column_name, value
+"""
+
+
+TRACED_VALUES_SQL = _traced_values()

@@ -466,3 +466,8 @@ def redelivered_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def sheet_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed sheet file: rows, keyed, continuation and orphan rows, records and invalid keys."""
     return audit.sheet_file_summary(_rows(spark, base_dir))
+
+
+def trace_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value in the catalogue with the sheet rows that brought it."""
+    return audit.trace_values(_rows(spark, base_dir))
