@@ -36,7 +36,7 @@ CHUNK = 32_768
 #: Chunks whose matrices are multiplied in one task.
 RUN = 256
 #: Bytes that a Python worker may use to remember the pieces of text units between batches.
-REMEMBERED_BYTES = 40_000_000
+REMEMBERED_BYTES = 70_000_000
 #: Piece ids decoded at a time inside a task, which bounds the task's memory.
 DECODED_IDS = 1_000_000
 #: What an entry takes in a dict besides its key and value.
