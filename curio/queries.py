@@ -22,6 +22,7 @@ from curio.plans import classify as classify_plan
 from curio.plans import conditions
 from curio.plans import consolidate as cons
 from curio.plans import documents as documents_plan
+from curio.plans import duplicates
 from curio.plans import exports
 from curio.plans import history
 from curio.plans import incremental
@@ -471,3 +472,8 @@ def sheet_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def trace_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every value in the catalogue with the sheet rows that brought it."""
     return audit.trace_values(_rows(spark, base_dir))
+
+
+def duplicate_records(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Groups of records that seem to describe one object under different accession numbers."""
+    return duplicates.duplicate_records(_records(spark, base_dir), threshold)
