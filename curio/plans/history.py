@@ -21,18 +21,26 @@ from curio.schemas import KEY, SHEET_COLUMNS, VALUE_COLUMNS
 _RECORD = -1
 
 
+def arrived_values(rows: DataFrame) -> DataFrame:
+    """(accession_no_csv, c, v, valid_from): when each value ``v`` of a record's column number ``c`` first arrived."""
+    filled = fill_keys(rows.select(ORDER_COL, FILE_COL, "loaded_at", *SHEET_COLUMNS)).where(is_valid_key(KEY))
+    cells = [F.struct(F.lit(_RECORD).alias("c"), F.lit("").alias("v"))]
+    cells += [F.struct(F.lit(i).alias("c"), F.expr(scrub_sql(c)).alias("v")) for i, c in enumerate(VALUE_COLUMNS)]
+    arrived = filled.select(KEY, "loaded_at", F.inline(F.array(*cells))).where("v is not null")
+    return arrived.groupBy(KEY, "c", "v").agg(F.min("loaded_at").alias("valid_from"))
+
+
 def record_history(rows: DataFrame) -> DataFrame:
     """(valid_from, valid_to, the 50 sheet columns): one row per record and period without a change.
 
     Periods start at the ``loaded_at`` of the delivery that brought the state;
     the latest state of a record has a null ``valid_to``.
     """
-    filled = fill_keys(rows.select(ORDER_COL, FILE_COL, "loaded_at", *SHEET_COLUMNS)).where(is_valid_key(KEY))
-    cells = [F.struct(F.lit(_RECORD).alias("c"), F.lit("").alias("v"))]
-    cells += [F.struct(F.lit(i).alias("c"), F.expr(scrub_sql(c)).alias("v")) for i, c in enumerate(VALUE_COLUMNS)]
-    arrived = filled.select(KEY, "loaded_at", F.inline(F.array(*cells))).where("v is not null")
-    arrived = arrived.groupBy(KEY, "c", "v").agg(F.min("loaded_at").alias("valid_from"))
+    return record_states(arrived_values(rows))
+
 
+def record_states(arrived: DataFrame) -> DataFrame:
+    """The history of the records whose values arrived as ``arrived_values`` tells."""
     by_column = Window.partitionBy(KEY, "c").orderBy("valid_from")
     new = arrived.repartition(KEY, "c").groupBy(KEY, "c", "valid_from").agg(F.collect_list("v").alias("new"))
     known = new.withColumn("known", F.collect_list("new").over(by_column))

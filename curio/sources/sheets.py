@@ -28,7 +28,7 @@ NAMED_FILES = 1000
 _MALFORMED = "_malformed"
 
 
-def _line_endings(spark: SparkSession, path: str) -> DataFrame:
+def _line_endings(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """(_file, _crlf) of every file under ``path``: whether its header line ends in CR LF."""
     lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
     lines = lines.select(
@@ -46,8 +46,8 @@ def _field_count(record: Column) -> Column:
     return (F.regexp_count(unquoted, F.lit(",")) + 1).cast("int")
 
 
-def read_sheet_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every data record under ``path``: sheet_file, 1-based record_no, n_fields as written, the 50 sheet columns."""
+def read_sheet_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every data record under ``path``: sheet_file, 1-based record_no, n_fields as written, the 50 sheet columns, file_path."""
     schema = T.StructType([*SHEET_SCHEMA.fields, T.StructField(_MALFORMED, T.StringType())])
     endings = _line_endings(spark, path)
     # While the CR LF files are few, naming them lets Spark skip the other files unread.
@@ -81,14 +81,13 @@ def read_sheet_records(spark: SparkSession, path: str) -> DataFrame:
     n_fields = F.when(F.col(_MALFORMED).isNull(), len(SHEET_COLUMNS)).otherwise(_field_count(F.col(_MALFORMED)))
     # Spark refuses a query that reads the malformed text alone, so the order, settled by _at, names a column too.
     in_file = Window.partitionBy("_file").orderBy("_at", SHEET_COLUMNS[0])
-    return records.select(
-        "sheet_file", F.row_number().over(in_file).cast("long").alias("record_no"), n_fields.alias("n_fields"), *SHEET_COLUMNS
-    )
+    record_no = F.row_number().over(in_file).cast("long").alias("record_no")
+    return records.select("sheet_file", record_no, n_fields.alias("n_fields"), *SHEET_COLUMNS, F.col("_file").alias("file_path"))
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Sheet files under ``path`` as (sheet_file, record_no, the 50 sheet columns)."""
-    return read_sheet_records(spark, path).drop("n_fields")
+    return read_sheet_records(spark, path).drop("n_fields", "file_path")
 
 
 def bad_records(records: DataFrame, expected_fields: int = len(SHEET_COLUMNS)) -> DataFrame:
