@@ -36,7 +36,7 @@ CHUNK = 32_768
 #: Chunks whose matrices are multiplied in one task.
 RUN = 256
 #: Bytes that a Python worker may use to remember the pieces of text units between batches.
-REMEMBERED_BYTES = 70_000_000
+REMEMBERED_BYTES = 60_000_000
 #: Piece ids decoded at a time inside a task, which bounds the task's memory.
 DECODED_IDS = 1_000_000
 #: What an entry takes in a dict besides its key and value.
@@ -79,8 +79,14 @@ class Pieces(dict):
         self.byte_score = -math.log(len(usual)) - whole - BYTE_COST
         self.longest = max(map(len, self.scored))
         self.text, self.room = spellings(path), REMEMBERED_BYTES
-        # Beginnings of pieces, without a score: where neither is found, no longer piece begins.
-        self.begun = {piece[:end]: None for piece in self.scored for end in range(1, len(piece))} | self.scored
+        # Pieces by their letters in turn: score and ids of the piece so far (-inf if it is none), and the letters that go on.
+        self.letters: dict = {}
+        for piece, found in self.scored.items():
+            after = self.letters
+            for letter in piece:
+                step = after.setdefault(letter, [-math.inf, (), {}])
+                after = step[2]
+            step[:2] = found
         # No piece reaches from another character to a space, or over a line feed, so text can be cut there.
         cut = not any(re.search("[^ ] |\n", piece) for piece in self.scored)
         # A word also ends before a full stop or comma, unless a piece joins its last character to one.
@@ -89,22 +95,23 @@ class Pieces(dict):
 
     def run(self, text: str, stop: int) -> tuple[list[float], list[int], list[tuple[int, ...]]]:
         """Best score of reaching each position of ``text`` by pieces that start before ``stop``; the last piece's start and ids."""
-        find, longest, length = self.begun.get, self.longest, len(text)
+        longest, length = self.longest, len(text)
         best, start, last = [-math.inf] * (length + 1), [0] * (length + 1), [()] * (length + 1)
         best[0] = 0.0
         for at in range(stop):
             here = best[at]
             if here == -math.inf:
                 continue
-            for end in range(at + 1, min(at + longest, length) + 1):
-                found = find(text[at:end], 0)
-                if found:
-                    score = here + found[0]
-                    if score > best[end]:
-                        best[end], start[end], last[end] = score, at, found[1]
-                elif found == 0:
+            end, after = at, self.letters
+            for letter in text[at : at + longest]:
+                step = after.get(letter)
+                if step is None:
                     break
-            if best[at + 1] == -math.inf or text[at] not in self.scored:
+                end += 1
+                score, ids, after = step
+                if here + score > best[end]:
+                    best[end], start[end], last[end] = here + score, at, ids
+            if text[at] not in self.scored:
                 spelt = text[at].encode("utf-8", "surrogatepass")
                 if here + len(spelt) * self.byte_score > best[at + 1]:
                     best[at + 1], start[at + 1], last[at + 1] = here + len(spelt) * self.byte_score, at, tuple(self.bytes[b] for b in spelt)
