@@ -77,6 +77,9 @@ class Pieces(dict):
         self.scored = {model.id_to_piece(i).replace("▁", " "): (-math.log(rank + 1) - whole, (i,)) for rank, i in enumerate(ranked)}
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in every if model.is_byte(i)}
         self.byte_score = -math.log(len(usual)) - whole - BYTE_COST
+        self.scores = np.full(len(every), self.byte_score)
+        for score, (i,) in self.scored.values():
+            self.scores[i] = score
         self.longest = max(map(len, self.scored))
         self.text, self.room = spellings(path), REMEMBERED_BYTES
         # Pieces by their letters in turn: score and ids of the piece so far (-inf if it is none), and the letters that go on.
@@ -140,8 +143,7 @@ class Pieces(dict):
 
     def score(self, ids: bytes) -> float:
         """The total score of ids made by this vocabulary."""
-        values = [self.byte_score if len(t) == 1 and self.bytes.get(t[0]) == i else self.scored[t.decode()][0] for i in np.frombuffer(ids, np.uint16) for t in [self.text[i]]]
-        return sum(values)
+        return float(self.scores[np.frombuffer(ids, np.uint16)].sum())
 
     def _parts(self, chunk: str, size: int) -> tuple[int, int]:
         """Where the first unit that starts inside a chunk begins, and where the last one does; (size, size) if none."""
