@@ -61,3 +61,12 @@ def test_large_lookup_against_brute_force(spark):
     left, right = spark.createDataFrame(texts, "k string, t string"), spark.createDataFrame(terms, "term string")
     got = sorted(tuple(r) for r in contains_join(left, "t", right, "term", max_broadcast_rows=0).select("k", "t", "term").collect())
     assert got == brute_force(texts, terms)
+
+
+@pytest.mark.parametrize("few_texts", [True, False])
+def test_many_rows_are_not_broadcast_to_few_matches(spark, few_texts):
+    rows = spark.range(1000).selectExpr("id", "concat('print ', id % 3) as text")
+    terms = spark.createDataFrame([("print",), ("2",), (None,)], "term string")
+    joined = contains_join(rows, "text", terms, "term", few_texts=few_texts)
+    assert "BuildLeft" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 1333
