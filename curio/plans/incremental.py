@@ -10,7 +10,6 @@ runs within a file.
 Layout under the table folder, all written with Spark and never modified:
 
 * ``files/<id>``: the merged value sets of each sheet file of an increment;
-* ``increments/<id>``: the same sets merged over the increment's files;
 * ``_commits/<id>``: the sheet files it holds, and the increments it replaces;
 * ``snapshots/<id>`` and ``_snapshots/<id>``: compacted state and the
   increments it covers.
@@ -100,8 +99,6 @@ class RecordsTable:
     def _write(self, name: str, by_file: DataFrame, files: DataFrame, replaces: list[str]) -> None:
         """Write an increment from its files' value sets, and then its entry."""
         by_file.write.parquet(f"{self.root}/files/{name}")
-        sets = self.spark.read.parquet(f"{self.root}/files/{name}")
-        merge_value_sets(sets, KEY, VALUE_COLUMNS).write.parquet(f"{self.root}/increments/{name}")
         entry = files.select(F.lit(name).alias("increment"), *FILE, "n_rows", "positions", F.array(*map(F.lit, replaces)).cast("array<string>").alias("replaces"))
         entry.coalesce(1).write.parquet(f"{self.root}/_commits/{name}")
 
@@ -147,8 +144,8 @@ class RecordsTable:
             entry = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.root}/_snapshots/{name}")
             covered = {r["increment"] for r in entry.collect()}
             if covered <= set(current):
-                return [f"{self.root}/snapshots/{name}", *(f"{self.root}/increments/{n}" for n in current if n not in covered)]
-        return [f"{self.root}/increments/{n}" for n in current]
+                return [f"{self.root}/snapshots/{name}", *(f"{self.root}/files/{n}" for n in current if n not in covered)]
+        return [f"{self.root}/files/{n}" for n in current]
 
     def state(self, keys: DataFrame | None = None) -> DataFrame:
         """Per key, the merged value sets of every committed increment; ``keys`` limits them to its records."""
