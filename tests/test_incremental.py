@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curio.plans.consolidate import consolidate
 from curio.plans.incremental import RecordsTable, consolidate_incrementally
-from curio.session import new_work_dir
+from curio.session import list_dir, new_work_dir
 from curio.sources.tables import read_catalog_rows
 from tests.conftest import rows_of
 
@@ -84,3 +84,9 @@ def test_withdrawing_a_file(spark, odd_tables):
     assert table.withdraw(name).isEmpty() and table.withdraw("no such file").isEmpty()
     assert table.apply(rows)
     assert rows_of(table.records()) == rows_of(everything)
+
+
+def test_an_increment_is_written_once(spark, small_tables):
+    table = RecordsTable(spark, new_work_dir(spark, "records-test"))
+    assert table.apply(read_catalog_rows(spark, small_tables))
+    assert set(list_dir(spark, table.root)) == {"_commits", "files"}
