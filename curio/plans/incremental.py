@@ -9,7 +9,7 @@ runs within a file.
 
 Layout under the table folder, all written with Spark and never modified:
 
-* ``files/<id>``: the merged value sets of each sheet file of an increment;
+* ``files/<id>``: the value sets of an increment, merged within stretches of each sheet file;
 * ``_commits/<id>``: the sheet files it holds, and the increments it replaces;
 * ``snapshots/<id>`` and ``_snapshots/<id>``: compacted state and the
   increments it covers.
@@ -92,7 +92,8 @@ class RecordsTable:
             return False
         name = self._new_id("_commits")
         wanted = new.select("sheet_file", F.col("loaded_at").cast(rows.schema["loaded_at"].dataType).alias("loaded_at"))
-        chosen = rows.join(wanted, FILE, "left_semi")
+        # Files are few beside their rows: sent to all tasks, they pick an increment's rows before any shuffle.
+        chosen = rows.join(F.broadcast(wanted), FILE, "left_semi")
         self._write(name, cons.merge_records(chosen, as_sets=True, by_file=True), new, [])
         return True
 
@@ -177,8 +178,8 @@ def file_increments(rows: DataFrame, n_increments: int) -> DataFrame:
 
 def consolidate_incrementally(rows: DataFrame, table: RecordsTable, n_increments: int = 4) -> DataFrame:
     """Apply ``rows`` to ``table`` in increments of whole files in landing order; return its records."""
-    plan = file_increments(rows, n_increments)
+    plan = materialize(file_increments(rows, n_increments))
     for i in range(n_increments):
         chosen = plan.where(F.col("increment") == i).select("sheet_file")
-        table.apply(rows.join(chosen, on="sheet_file", how="left_semi"))
+        table.apply(rows.join(F.broadcast(chosen), on="sheet_file", how="left_semi"))
     return table.records()

@@ -90,3 +90,12 @@ def test_an_increment_is_written_once(spark, small_tables):
     table = RecordsTable(spark, new_work_dir(spark, "records-test"))
     assert table.apply(read_catalog_rows(spark, small_tables))
     assert set(list_dir(spark, table.root)) == {"_commits", "files"}
+
+
+def test_an_increment_moves_its_own_rows_once(spark, small_tables, monkeypatch):
+    plans = []
+    monkeypatch.setattr(RecordsTable, "_write", lambda self, name, by_file, *_: plans.append(by_file._jdf.queryExecution().executedPlan().toString()))
+    RecordsTable(spark, new_work_dir(spark, "records-test")).apply(read_catalog_rows(spark, small_tables))
+    picked = [line for line in plans[0].splitlines() if "LeftSemi" in line]
+    assert picked and all("BroadcastHashJoin" in line for line in picked)
+    assert not [line for line in plans[0].splitlines() if "Exchange hashpartitioning(accession_no_csv" in line]
