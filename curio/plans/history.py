@@ -50,7 +50,8 @@ def record_states(arrived: DataFrame) -> DataFrame:
 
     by_record = Window.partitionBy(KEY).orderBy("valid_from")
     changed = [F.expr(f"max(text) filter (where c = {i})").alias(c) for i, c in enumerate(VALUE_COLUMNS)]
-    states = changes.groupBy(KEY, "valid_from").agg(*changed)
+    # A record's changes meet as single texts; rows of all columns are made only after that.
+    states = changes.select(KEY, "valid_from", "c", "text").repartition(KEY).groupBy(KEY, "valid_from").agg(*changed)
     latest = [F.coalesce(F.last(c, ignorenulls=True).over(by_record), F.lit("")).alias(c) for c in VALUE_COLUMNS]
     states = states.select("valid_from", F.lead("valid_from").over(by_record).alias("valid_to"), KEY, *latest)
     return nulls_for_sentinel(states)

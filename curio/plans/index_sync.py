@@ -101,9 +101,11 @@ class IndexSync:
         folder = f"{self.state}/runs/{len(list_dir(self.spark, f'{self.state}/runs')):08d}-{uuid.uuid4().hex[:12]}"
         arrived_values(rows).withColumn("doc_id", index_id(KEY)).write.parquet(f"{folder}/values")
         fresh = self.spark.read.schema(VALUES).parquet(f"{folder}/values")
-        # Records that share an index id compete for it, so all of them are looked at again.
-        known = self._read("values", VALUES, runs).join(fresh.select("doc_id").distinct(), "doc_id", "left_semi")
-        arrived = known.unionByName(fresh).groupBy(KEY, "c", "v").agg(F.min("valid_from").alias("valid_from"))
+        arrived = fresh.drop("doc_id")
+        if runs:
+            # Records that share an index id compete for it, so all of them are looked at again.
+            known = self._read("values", VALUES, runs).join(fresh.select("doc_id").distinct(), "doc_id", "left_semi")
+            arrived = known.unionByName(fresh).groupBy(KEY, "c", "v").agg(F.min("valid_from").alias("valid_from"))
         held = index_states(record_states(arrived))
         first_new = F.to_timestamp_ntz(F.lit(min(new)), F.lit(DELIVERY_NAME))
         shown = {c: F.col(c) for c in ("delivered_at", "doc_id", "action")}

@@ -12,6 +12,7 @@ import pytest
 
 from curio.plans.consolidate import consolidate_uploaded
 from curio.plans.documents import index_id
+from curio.plans.history import record_states
 from curio.plans.index_sync import IndexSync, sync_search_index
 from curio.schemas import KEY, SHEET_COLUMNS
 from curio.sources.sheets import read_sheets
@@ -115,3 +116,9 @@ def test_the_nightly_job_as_a_program(spark, tmp_path):
     subprocess.run(command, env=os.environ | {"PYSPARK_SUBMIT_ARGS": settings, "PYTHONPATH": paths}, capture_output=True, text=True, check=True)
     sent = [i for name in os.listdir(tmp_path) if name.startswith("sent-") for i in json.loads((tmp_path / name).read_text())]
     assert sorted(sent) == ["2001-1__x", "2001-2", "2001-3"]
+
+
+def test_values_of_a_record_are_moved_twice(spark):
+    arrived = spark.createDataFrame([], f"{KEY} string, c int, v string, valid_from timestamp_ntz")
+    plan = record_states(arrived)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
