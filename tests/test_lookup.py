@@ -7,6 +7,7 @@ import random
 import pytest
 
 from curio.operators.lookup import contains_join
+from curio.plans.schedule import predicted_schedule
 
 # Made-up type texts and lookup terms: substrings inside words, a padded term,
 # a capitalised text, a repeated term, a null on each side.
@@ -70,3 +71,12 @@ def test_many_rows_are_not_broadcast_to_few_matches(spark, few_texts):
     joined = contains_join(rows, "text", terms, "term", few_texts=few_texts)
     assert "BuildLeft" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 1333
+
+
+def test_unique_records_are_not_searched_for_repeats(spark):
+    predictions = spark.createDataFrame([("2001-1", "old lamp", "lamp")], "accession_no_csv string, object_work_type string, prediction_label string")
+    lookup = spark.createDataFrame([("lamp", "lamp", "7", 30)] * 2, "object_type string, artefact_type string, regular_cleaning string, conservation_cleaning int")
+    schedule = predicted_schedule(predictions, lookup)
+    assert schedule.count() == 1
+    plan = schedule._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [accession_no_csv" in line]
