@@ -79,4 +79,4 @@ def test_unique_records_are_not_searched_for_repeats(spark):
     schedule = predicted_schedule(predictions, lookup)
     assert schedule.count() == 1
     plan = schedule._jdf.queryExecution().optimizedPlan().toString()
-    assert not [line for line in plan.splitlines() if "Aggregate [accession_no_csv" in line]
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "accession_no_csv" in line]
